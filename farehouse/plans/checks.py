@@ -177,6 +177,12 @@ def orphan_links(ticket_segments: DataFrame, ticket_passengers: DataFrame, ticke
 
 def health_report(s: StagingViews, star: Star) -> DataFrame:
     """Every rule with its failure count, severity and outcome."""
+    return health_report_from(s, star.dim_tickets, star.dim_passengers)
+
+
+def health_report_from(s: StagingViews, dim_tickets: DataFrame, dim_passengers: DataFrame) -> DataFrame:
+    """The health report over given dimension tickets and passengers (for example the
+    tables just written by the core job)."""
     views = _views(s)
     nn = not_null_violations(views).select(
         F.concat(F.lit("not_null:"), "table_name", F.lit("."), "column_name").alias("rule"), "failures",
@@ -205,7 +211,7 @@ def health_report(s: StagingViews, star: Star) -> DataFrame:
     no_tickets = bookings_without_tickets(s.bookings, s.tickets).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit("bookings_have_tickets").alias("rule"), "failures", F.lit("error").alias("severity")
     )
-    no_pax = bookings_without_passengers(s.bookings, star.dim_tickets, star.dim_passengers).agg(
+    no_pax = bookings_without_passengers(s.bookings, dim_tickets, dim_passengers).agg(
         F.count(F.lit(1)).alias("failures")
     ).select(F.lit("bookings_have_passengers").alias("rule"), "failures", F.lit("error").alias("severity"))
     rules = _union([nn, uq, av, rel, no_tickets, no_pax])
