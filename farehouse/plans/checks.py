@@ -17,6 +17,7 @@ from farehouse.operators.quality import (
     count_failures, not_null_failures, orphan_keys, recent_data, repeated_values, unaccepted_values,
 )
 from farehouse.operators.trailing import count_drop, mean_spike
+from farehouse.plans.staging import CLEAN_VIEWS_CTE as _CTE
 from farehouse.plans.staging import StagingViews, TEST_TICKET_PREFIX
 from farehouse.plans.star import Star
 from farehouse.functions import starts_with_ci
@@ -292,3 +293,106 @@ def orphan_link_report_job(spark: SparkSession, root: str) -> DataFrame:
     s = StagingViews(spark, root)
     t = Tables(spark, root)
     return orphan_links(t.export_ticket_segments, t.export_ticket_passengers, s.tickets, s.segments, s.passengers)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NOT_NULL_VIOLATIONS_SQL = "WITH " + _CTE + """
+SELECT 'clean_bookings' AS table_name, 'booking_id' AS column_name, count(*) FILTER (WHERE booking_id IS NULL) AS failures FROM cb
+UNION ALL SELECT 'clean_bookings', 'booking_created_at', count(*) FILTER (WHERE booking_created_at IS NULL) FROM cb
+UNION ALL SELECT 'clean_tickets', 'ticket_id', count(*) FILTER (WHERE ticket_id IS NULL) FROM ct
+UNION ALL SELECT 'clean_tickets', 'booking_id', count(*) FILTER (WHERE booking_id IS NULL) FROM ct
+UNION ALL SELECT 'clean_tickets', 'issued_at', count(*) FILTER (WHERE issued_at IS NULL) FROM ct
+UNION ALL SELECT 'clean_segments', 'segment_id', count(*) FILTER (WHERE segment_id IS NULL) FROM cs
+UNION ALL SELECT 'clean_segments', 'booking_id', count(*) FILTER (WHERE booking_id IS NULL) FROM cs
+UNION ALL SELECT 'clean_segments', 'departure_date_time', count(*) FILTER (WHERE departure_date_time IS NULL) FROM cs
+UNION ALL SELECT 'clean_passengers', 'passenger_id', count(*) FILTER (WHERE passenger_id IS NULL) FROM cp
+UNION ALL SELECT 'clean_passengers', 'booking_id', count(*) FILTER (WHERE booking_id IS NULL) FROM cp
+"""
+
+UNIQUE_VIOLATIONS_SQL = "WITH " + _CTE + """
+SELECT 'clean_bookings' AS table_name, 'booking_id' AS column_name, booking_id AS value, count(*) AS occurrences
+  FROM cb WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING count(*) > 1
+UNION ALL SELECT 'clean_tickets', 'ticket_id', ticket_id, count(*) FROM ct GROUP BY ticket_id HAVING count(*) > 1
+UNION ALL SELECT 'clean_segments', 'segment_id', segment_id, count(*) FROM cs GROUP BY segment_id HAVING count(*) > 1
+UNION ALL SELECT 'clean_passengers', 'passenger_id', passenger_id, count(*) FROM cp GROUP BY passenger_id HAVING count(*) > 1
+"""
+
+RELATIONSHIP_VIOLATIONS_SQL = "WITH " + _CTE + """
+SELECT 'clean_tickets' AS table_name, booking_id, count(*) AS child_rows FROM ct
+  WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT booking_id FROM cb WHERE booking_id IS NOT NULL) GROUP BY booking_id
+UNION ALL SELECT 'clean_segments', booking_id, count(*) FROM cs
+  WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT booking_id FROM cb WHERE booking_id IS NOT NULL) GROUP BY booking_id
+UNION ALL SELECT 'clean_passengers', booking_id, count(*) FROM cp
+  WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT booking_id FROM cb WHERE booking_id IS NOT NULL) GROUP BY booking_id
+"""
+
+ACCEPTED_VALUES_VIOLATIONS_SQL = "WITH " + _CTE + """
+SELECT 'clean_bookings' AS table_name, 'booking_status' AS column_name, booking_status AS value, count(*) AS failures
+  FROM cb WHERE booking_status NOT IN ('confirmed', 'pending', 'canceled') GROUP BY 3
+UNION ALL SELECT 'clean_bookings', 'booking_currency', booking_currency, count(*) FROM cb
+  WHERE booking_currency NOT IN ('EUR', 'USD', 'GBP', 'CHF', 'DKK', 'SEK', 'NOK', 'PLN', 'CZK') GROUP BY 3
+UNION ALL SELECT 'clean_segments', 'travel_mode', travel_mode, count(*) FROM cs
+  WHERE travel_mode NOT IN ('flight', 'train', 'bus', 'ferry') GROUP BY 3
+UNION ALL SELECT 'clean_passengers', 'passenger_type', passenger_type, count(*) FROM cp
+  WHERE passenger_type NOT IN ('Adult', 'Child', 'Infant') GROUP BY 3
+"""
+
+RANGE_VIOLATIONS_SQL = "WITH " + _CTE + """
+SELECT 'clean_passengers' AS table_name, 'age' AS column_name, count(*) FILTER (WHERE age < 0 OR age > 120) AS failures FROM cp
+UNION ALL SELECT 'clean_tickets', 'booking_price', count(*) FILTER (WHERE booking_price < 0) FROM ct
+"""
+
+EXPORT_FRESHNESS_SQL = """
+SELECT max(exported_at) AS latest_export,
+       date_diff('second', max(exported_at), TIMESTAMPTZ '2025-12-31 12:00:00+00') / 3600.0 AS age_hours,
+       coalesce(date_diff('second', max(exported_at), TIMESTAMPTZ '2025-12-31 12:00:00+00') / 3600.0 <= 12, false) AS passed
+FROM export_bookings
+"""
+
+BOOKINGS_WITHOUT_TICKETS_SQL = "WITH " + _CTE + """
+SELECT booking_id, booking_created_at FROM cb
+WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT booking_id FROM ct WHERE booking_id IS NOT NULL)
+"""
+
+BOOKINGS_WITHOUT_PASSENGERS_SQL = "WITH " + _CTE + """,
+br AS (SELECT dt.ticket_id, dp.passenger_id FROM dt JOIN dp ON dt.booking_id = dp.booking_id)
+SELECT booking_id, booking_created_at FROM cb
+WHERE booking_id IS NOT NULL
+  AND booking_id NOT IN (SELECT dt.booking_id FROM dt JOIN br ON br.ticket_id = dt.ticket_id WHERE dt.booking_id IS NOT NULL)
+"""
+
+PRICE_SPIKE_DAYS_SQL = "WITH " + _CTE + """,
+fb AS (SELECT CAST(timezone('UTC', booking_created_at) AS DATE) AS d, booking_price FROM fact
+       WHERE booking_created_at IS NOT NULL),
+days AS (SELECT DISTINCT d FROM fb),
+m AS (SELECT days.d AS day,
+             (SELECT CAST(sum(booking_price) AS DOUBLE) / count(*) FROM fb WHERE fb.d = days.d) AS today_avg,
+             (SELECT CAST(sum(booking_price) AS DOUBLE) / count(*) FROM fb
+               WHERE fb.d BETWEEN days.d - INTERVAL 7 DAY AND days.d - INTERVAL 1 DAY) AS hist_avg
+      FROM days)
+SELECT day, today_avg, hist_avg FROM m WHERE hist_avg IS NOT NULL AND today_avg > 2.5 * hist_avg
+"""
+
+TICKET_VOLUME_DROP_DAYS_SQL = "WITH " + _CTE + """,
+c AS (SELECT CAST(timezone('UTC', issued_at) AS DATE) AS day, count(*) AS tickets FROM ct
+      WHERE issued_at IS NOT NULL GROUP BY 1),
+m AS (SELECT c.day, c.tickets,
+             (SELECT avg(CAST(h.tickets AS DOUBLE)) FROM c h
+               WHERE h.day BETWEEN c.day - INTERVAL 8 DAY AND c.day - INTERVAL 1 DAY) AS hist_avg
+      FROM c)
+SELECT day, tickets, hist_avg FROM m WHERE hist_avg IS NOT NULL AND tickets < 0.5 * hist_avg
+"""
+
+ORPHAN_LINK_REPORT_SQL = "WITH " + _CTE + """,
+l AS (SELECT DISTINCT 'ticket_segment' AS link_table, ticketId AS ticket_id, segmentId AS other_id,
+             segmentId NOT IN (SELECT segment_id FROM cs) AS missing_other
+      FROM export_ticket_segments WHERE ticketId IS NOT NULL AND segmentId IS NOT NULL
+        AND lower(substr(ticketId, 1, 3)) <> 'tck'
+      UNION ALL
+      SELECT DISTINCT 'ticket_passenger', ticketId, passengerId, passengerId NOT IN (SELECT passenger_id FROM cp)
+      FROM export_ticket_passengers WHERE ticketId IS NOT NULL AND passengerId IS NOT NULL
+        AND lower(substr(ticketId, 1, 3)) <> 'tck')
+SELECT link_table, ticket_id, other_id, ticket_id NOT IN (SELECT ticket_id FROM ct) AS missing_ticket, missing_other
+FROM l WHERE ticket_id NOT IN (SELECT ticket_id FROM ct) OR missing_other
+"""

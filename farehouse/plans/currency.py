@@ -71,7 +71,9 @@ _CLEAN_BOOKINGS_CTE = """
 cb AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY bookingid ORDER BY createdAt DESC NULLS LAST,
-           updatedAt DESC NULLS LAST, exported_at DESC NULLS LAST, file_name DESC NULLS LAST) AS rn
+           updatedAt DESC NULLS LAST, exported_at DESC NULLS LAST, file_name DESC NULLS LAST,
+         userSelectedCurrency DESC NULLS LAST, partnerIdOffer DESC NULLS LAST, totalPrice DESC NULLS LAST,
+         status DESC NULLS LAST, raw_meta DESC NULLS LAST) AS rn
     FROM export_bookings) WHERE rn = 1 AND bookingid IS NOT NULL)
 """
 

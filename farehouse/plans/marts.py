@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from farehouse.functions import month_start
 from farehouse.plans.currency import convert_to_eur
 from farehouse.plans.star import Star, dim_date, dim_partners
+from farehouse.plans.staging import CLEAN_VIEWS_CTE as _CTE
 from farehouse.plans.staging import StagingViews
 from farehouse.sources.tables import Tables
 
@@ -296,3 +297,91 @@ def route_popularity_job(spark: SparkSession, root: str) -> DataFrame:
 def travel_mode_mix_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     """Legs and mean duration per travel mode and month."""
     return travel_mode_mix_monthly(StagingViews(spark, root).segments)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# The warehouse's own four-join form: fact, tickets, bridge, passengers.
+_JOINED = """,
+br AS (SELECT dt.ticket_id, dp.passenger_id FROM dt JOIN dp ON dt.booking_id = dp.booking_id),
+j AS (SELECT f.booking_id, f.booking_created_at, f.booking_price, dt.ticket_id, br.passenger_id
+      FROM fact f LEFT JOIN dt ON dt.booking_id = f.booking_id LEFT JOIN br ON br.ticket_id = dt.ticket_id)
+"""
+
+MART_DAILY_SQL = "WITH " + _CTE + _JOINED + """,
+cal AS (SELECT CAST(x AS DATE) AS date FROM range(TIMESTAMP '2025-09-02', TIMESTAMP '2029-01-01', INTERVAL 1 DAY) r(x)),
+agg AS (SELECT CAST(timezone('UTC', booking_created_at) AS DATE) AS d, count(DISTINCT booking_id) AS b,
+               count(DISTINCT ticket_id) AS t, count(DISTINCT passenger_id) AS p, sum(booking_price) AS v,
+               count(*) AS n
+        FROM j GROUP BY 1)
+SELECT cal.date, CAST(coalesce(b, 0) AS BIGINT) AS total_bookings, CAST(coalesce(t, 0) AS BIGINT) AS total_tickets_sold,
+       CAST(coalesce(p, 0) AS BIGINT) AS total_passengers, CAST(v AS DECIMAL(38,2)) AS total_booking_value,
+       CAST(v AS DOUBLE) / n AS avg_booking_value
+FROM cal LEFT JOIN agg ON agg.d = cal.date
+"""
+
+MART_MONTHLY_SQL = "WITH " + _CTE + _JOINED + """,
+months AS (SELECT CAST(x AS DATE) AS month FROM range(TIMESTAMP '2025-09-01', TIMESTAMP '2029-01-01', INTERVAL 1 MONTH) r(x)),
+win AS (SELECT * FROM j WHERE CAST(timezone('UTC', booking_created_at) AS DATE) > DATE '2025-09-01'
+                         AND CAST(timezone('UTC', booking_created_at) AS DATE) <= DATE '2028-12-31'),
+cnt AS (SELECT CAST(date_trunc('month', CAST(timezone('UTC', booking_created_at) AS DATE)) AS DATE) AS m,
+               count(DISTINCT booking_id) AS b, count(DISTINCT ticket_id) AS t, count(DISTINCT passenger_id) AS p
+        FROM win GROUP BY 1),
+val AS (SELECT CAST(date_trunc('month', CAST(timezone('UTC', booking_created_at) AS DATE)) AS DATE) AS m,
+               sum(booking_price) AS v
+        FROM fact WHERE CAST(timezone('UTC', booking_created_at) AS DATE) > DATE '2025-09-01'
+                    AND CAST(timezone('UTC', booking_created_at) AS DATE) <= DATE '2028-12-31' GROUP BY 1)
+SELECT months.month, CAST(coalesce(b, 0) AS BIGINT) AS total_bookings, CAST(coalesce(t, 0) AS BIGINT) AS total_tickets_sold,
+       CAST(coalesce(p, 0) AS BIGINT) AS total_passengers, CAST(v AS DECIMAL(38,2)) AS total_booking_value,
+       CAST(v AS DOUBLE) / b AS avg_booking_value
+FROM months LEFT JOIN cnt ON cnt.m = months.month LEFT JOIN val ON val.m = months.month
+"""
+
+_MONTH = "CAST(date_trunc('month', CAST(timezone('UTC', booking_created_at) AS DATE)) AS DATE)"
+
+KPI_TOTAL_BOOKINGS_SQL = "WITH " + _CTE + f"""
+SELECT {_MONTH} AS month, count(DISTINCT booking_id) AS total_bookings
+FROM cb WHERE booking_id IS NOT NULL AND booking_created_at IS NOT NULL GROUP BY 1
+"""
+
+KPI_TICKET_REVENUE_SQL = "WITH " + _CTE + """
+SELECT booking_id, count(*) AS tickets, CAST(sum(booking_price) AS DECIMAL(38,2)) AS ticket_revenue,
+       count(DISTINCT booking_currency) AS currencies
+FROM ct WHERE booking_id IS NOT NULL GROUP BY booking_id
+"""
+
+KPI_AVG_PASSENGERS_SQL = "WITH " + _CTE + f"""
+SELECT {_MONTH} AS month, count(*) AS bookings, avg(CAST(passenger_count AS DOUBLE)) AS avg_passengers
+FROM fact GROUP BY 1
+"""
+
+KPI_CANCELLATION_RATE_SQL = "WITH " + _CTE + f"""
+SELECT {_MONTH} AS month, count(booking_status) AS with_status,
+       count(*) FILTER (WHERE booking_status = 'canceled') AS canceled,
+       CASE WHEN count(booking_status) > 0
+            THEN CAST(count(*) FILTER (WHERE booking_status = 'canceled') AS DOUBLE) / count(booking_status) END
+         AS cancellation_rate
+FROM cb WHERE booking_created_at IS NOT NULL GROUP BY 1
+"""
+
+KPI_CONVERSION_RATE_SQL = "WITH " + _CTE + f"""
+SELECT {_MONTH} AS month, count(booking_status) AS with_status,
+       count(*) FILTER (WHERE booking_status = 'confirmed') AS confirmed,
+       CASE WHEN count(booking_status) > 0
+            THEN CAST(count(*) FILTER (WHERE booking_status = 'confirmed') AS DOUBLE) / count(booking_status) END
+         AS conversion_rate
+FROM cb WHERE booking_created_at IS NOT NULL GROUP BY 1
+"""
+
+ROUTE_POPULARITY_SQL = "WITH " + _CTE + """
+SELECT origin, destination, count(*) AS legs, count(DISTINCT booking_id) AS bookings
+FROM cs WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY 1, 2
+"""
+
+TRAVEL_MODE_MIX_MONTHLY_SQL = "WITH " + _CTE + """
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', departure_date_time) AS DATE)) AS DATE) AS month, travel_mode,
+       count(*) AS legs,
+       avg(CAST(trunc(date_diff('second', departure_date_time, arrival_date_time) / 60.0) AS DOUBLE))
+         AS avg_duration_minutes
+FROM cs WHERE departure_date_time IS NOT NULL GROUP BY 1, 2
+"""

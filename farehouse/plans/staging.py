@@ -225,7 +225,9 @@ SELECT bookingid AS booking_id, createdAt AS booking_created_at, updatedAt AS bo
        TIMESTAMPTZ '2026-01-01 00:00:00+00' AS dwh_loaddatetime
 FROM (
   SELECT *, row_number() OVER (PARTITION BY bookingid ORDER BY createdAt DESC NULLS LAST,
-         updatedAt DESC NULLS LAST, exported_at DESC NULLS LAST, file_name DESC NULLS LAST) AS rn
+         updatedAt DESC NULLS LAST, exported_at DESC NULLS LAST, file_name DESC NULLS LAST,
+         userSelectedCurrency DESC NULLS LAST, partnerIdOffer DESC NULLS LAST, totalPrice DESC NULLS LAST,
+         status DESC NULLS LAST, raw_meta DESC NULLS LAST) AS rn
   FROM export_bookings)
 WHERE rn = 1
 """
@@ -236,7 +238,7 @@ SELECT ticketid AS ticket_id, bookingid AS booking_id, CAST(bookingPrice AS DECI
        fareClass AS fare_class, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS dwh_loaddatetime
 FROM (
   SELECT *, row_number() OVER (PARTITION BY ticketid, bookingid ORDER BY exported_at DESC NULLS LAST,
-         file_name DESC NULLS LAST) AS rn
+         file_name DESC NULLS LAST, bookingPrice DESC NULLS LAST, bookingCurrency DESC NULLS LAST, vendorCode DESC NULLS LAST, issuedAt DESC NULLS LAST, fareClass DESC NULLS LAST) AS rn
   FROM export_tickets WHERE ticketid IS NOT NULL AND lower(substr(ticketid, 1, 3)) <> 'tck')
 WHERE rn = 1
 """
@@ -248,7 +250,7 @@ SELECT segmentid AS segment_id, bookingid AS booking_id, carriername AS carrier_
        TIMESTAMPTZ '2026-01-01 00:00:00+00' AS dwh_loaddatetime
 FROM (
   SELECT *, row_number() OVER (PARTITION BY segmentid, bookingid ORDER BY exported_at DESC NULLS LAST,
-         file_name DESC NULLS LAST) AS rn
+         file_name DESC NULLS LAST, carriername DESC NULLS LAST, departuredatetime DESC NULLS LAST, arrivaldatetime DESC NULLS LAST, travelmode DESC NULLS LAST, origin DESC NULLS LAST, destination DESC NULLS LAST) AS rn
   FROM export_segments WHERE segmentid IS NOT NULL AND lower(substr(segmentid, 1, 3)) <> 'seg')
 WHERE rn = 1
 """
@@ -260,7 +262,7 @@ SELECT passengerid AS passenger_id, bookingid AS booking_id, type AS passenger_t
        TIMESTAMPTZ '2026-01-01 00:00:00+00' AS dwh_loaddatetime
 FROM (
   SELECT *, row_number() OVER (PARTITION BY passengerid, bookingid ORDER BY exported_at DESC NULLS LAST,
-         file_name DESC NULLS LAST) AS rn
+         file_name DESC NULLS LAST, type DESC NULLS LAST, firstName DESC NULLS LAST, lastName DESC NULLS LAST, age DESC NULLS LAST) AS rn
   FROM export_passengers WHERE passengerid IS NOT NULL AND lower(substr(passengerid, 1, 3)) <> 'pax')
 WHERE rn = 1
 """
@@ -268,3 +270,47 @@ WHERE rn = 1
 CLEAN_RATES_SQL = """
 SELECT date, currency_code, CAST(rate_to_eur AS DECIMAL(18,6)) AS rate_to_eur FROM fx_rates
 """
+
+# Ties left after the ordering columns are broken by the other columns (NULL lowest),
+# as the Spark views do.
+# Common table expressions of the four cleaned views, for reference SQL of later layers:
+# cb (bookings), ct (tickets), cs (segments), cp (passengers, names not title-cased).
+CLEAN_VIEWS_CTE = """
+cb AS (
+  SELECT bookingid AS booking_id, createdAt AS booking_created_at, updatedAt AS booking_updated_at,
+         userSelectedCurrency AS booking_currency, partnerIdOffer AS partner_id_offer,
+         CAST(totalPrice AS DECIMAL(18,2)) AS booking_price, status AS booking_status, raw_meta
+  FROM (SELECT *, row_number() OVER (PARTITION BY bookingid ORDER BY createdAt DESC NULLS LAST,
+               updatedAt DESC NULLS LAST, exported_at DESC NULLS LAST, file_name DESC NULLS LAST,
+         userSelectedCurrency DESC NULLS LAST, partnerIdOffer DESC NULLS LAST, totalPrice DESC NULLS LAST,
+         status DESC NULLS LAST, raw_meta DESC NULLS LAST) AS rn
+        FROM export_bookings) WHERE rn = 1),
+ct AS (
+  SELECT ticketid AS ticket_id, bookingid AS booking_id, CAST(bookingPrice AS DECIMAL(18,2)) AS booking_price,
+         bookingCurrency AS booking_currency, vendorCode AS vendor_code, issuedAt AS issued_at, fareClass AS fare_class
+  FROM (SELECT *, row_number() OVER (PARTITION BY ticketid, bookingid ORDER BY exported_at DESC NULLS LAST,
+               file_name DESC NULLS LAST, bookingPrice DESC NULLS LAST, bookingCurrency DESC NULLS LAST, vendorCode DESC NULLS LAST, issuedAt DESC NULLS LAST, fareClass DESC NULLS LAST) AS rn
+        FROM export_tickets WHERE ticketid IS NOT NULL AND lower(substr(ticketid, 1, 3)) <> 'tck') WHERE rn = 1),
+cs AS (
+  SELECT segmentid AS segment_id, bookingid AS booking_id, carriername AS carrier_name,
+         departuredatetime AS departure_date_time, arrivaldatetime AS arrival_date_time, travelmode AS travel_mode,
+         origin, destination
+  FROM (SELECT *, row_number() OVER (PARTITION BY segmentid, bookingid ORDER BY exported_at DESC NULLS LAST,
+               file_name DESC NULLS LAST, carriername DESC NULLS LAST, departuredatetime DESC NULLS LAST, arrivaldatetime DESC NULLS LAST, travelmode DESC NULLS LAST, origin DESC NULLS LAST, destination DESC NULLS LAST) AS rn
+        FROM export_segments WHERE segmentid IS NOT NULL AND lower(substr(segmentid, 1, 3)) <> 'seg') WHERE rn = 1),
+cp AS (
+  SELECT passengerid AS passenger_id, bookingid AS booking_id, type AS passenger_type, age
+  FROM (SELECT *, row_number() OVER (PARTITION BY passengerid, bookingid ORDER BY exported_at DESC NULLS LAST,
+               file_name DESC NULLS LAST, type DESC NULLS LAST, firstName DESC NULLS LAST, lastName DESC NULLS LAST, age DESC NULLS LAST) AS rn
+        FROM export_passengers WHERE passengerid IS NOT NULL AND lower(substr(passengerid, 1, 3)) <> 'pax') WHERE rn = 1),
+dt AS (SELECT * FROM ct WHERE ticket_id IN (SELECT ticket_id FROM ct GROUP BY ticket_id HAVING count(*) = 1)),
+ds AS (SELECT * FROM cs WHERE segment_id IN (SELECT segment_id FROM cs GROUP BY segment_id HAVING count(*) = 1)),
+dp AS (SELECT * FROM cp WHERE passenger_id IN (SELECT passenger_id FROM cp GROUP BY passenger_id HAVING count(*) = 1)),
+fact AS (
+  SELECT b.booking_id, b.booking_created_at, b.booking_price,
+         CAST((SELECT count(DISTINCT ticket_id) FROM ct WHERE ct.booking_id = b.booking_id) AS BIGINT) AS ticket_count,
+         CAST((SELECT count(DISTINCT segment_id) FROM cs WHERE cs.booking_id = b.booking_id) AS BIGINT) AS segment_count_per_booking,
+         CAST((SELECT count(DISTINCT passenger_id) FROM cp WHERE cp.booking_id = b.booking_id) AS BIGINT) AS passenger_count
+  FROM cb b
+  WHERE b.booking_status IS NOT NULL AND b.partner_id_offer IS NOT NULL AND b.booking_price IS NOT NULL)
+"""

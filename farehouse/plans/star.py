@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions import json_pair_key, to_ts
 from farehouse.operators.dedup import latest_per_key, split_repeated_keys
+from farehouse.plans.staging import CLEAN_VIEWS_CTE as _CTE
 from farehouse.plans.staging import DEFAULT_LOAD_TS, StagingViews
 from farehouse.session import ensure_utc
 from farehouse.sources.tables import Tables
@@ -260,3 +261,69 @@ def vendor_issue_delay_job(spark: SparkSession, root: str) -> DataFrame:
     """Ticket issue delay per vendor."""
     s = StagingViews(spark, root)
     return vendor_issue_delay(s.tickets, s.bookings)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+FACT_BOOKING_SQL = "WITH " + _CTE + """
+SELECT booking_id, booking_created_at, booking_price, ticket_count, segment_count_per_booking, passenger_count,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS dwh_loaddatetime
+FROM fact
+"""
+
+BRIDGE_TICKET_PASSENGER_SQL = "WITH " + _CTE + """
+SELECT dt.ticket_id, dp.passenger_id FROM dt JOIN dp ON dt.booking_id = dp.booking_id
+"""
+
+BRIDGE_TICKET_SEGMENT_SQL = "WITH " + _CTE + """
+SELECT dt.ticket_id, ds.segment_id FROM dt JOIN ds ON dt.booking_id = ds.booking_id
+"""
+
+LINKED_TICKET_PASSENGER_SQL = "WITH " + _CTE + """
+SELECT DISTINCT l.ticketId AS ticket_id, l.passengerId AS passenger_id
+FROM export_ticket_passengers l
+JOIN dt ON dt.ticket_id = l.ticketId
+JOIN dp ON dp.passenger_id = l.passengerId AND dp.booking_id = dt.booking_id
+"""
+
+LINKED_TICKET_SEGMENT_SQL = "WITH " + _CTE + """
+SELECT DISTINCT l.ticketId AS ticket_id, l.segmentId AS segment_id
+FROM export_ticket_segments l
+JOIN dt ON dt.ticket_id = l.ticketId
+JOIN ds ON ds.segment_id = l.segmentId AND ds.booking_id = dt.booking_id
+"""
+
+BRIDGE_SURROGATE_KEYS_SQL = "WITH " + _CTE + """
+SELECT dt.ticket_id, dp.passenger_id, md5('["' || dt.ticket_id || '","' || dp.passenger_id || '"]') AS bridge_key
+FROM dt JOIN dp ON dt.booking_id = dp.booking_id
+"""
+
+BOOKING_META_FLAT_SQL = "WITH " + _CTE + """,
+m AS (SELECT booking_id, CASE WHEN json_valid(raw_meta) THEN raw_meta END AS j FROM cb)
+SELECT booking_id,
+       CASE WHEN json_type(j) = 'OBJECT' THEN j ->> '$.source' END AS source,
+       CASE WHEN json_type(j) = 'OBJECT' THEN j ->> '$.device' END AS device
+FROM m
+"""
+
+SEGMENT_DURATION_SQL = "WITH " + _CTE + """
+SELECT segment_id, booking_id, travel_mode,
+       CAST(trunc(date_diff('second', departure_date_time, arrival_date_time) / 60.0) AS BIGINT) AS duration_minutes
+FROM cs
+"""
+
+VENDOR_ISSUE_DELAY_SQL = "WITH " + _CTE + """,
+d AS (SELECT ct.vendor_code, date_diff('second', cb.booking_created_at, ct.issued_at) / 60.0 AS m
+      FROM ct JOIN cb ON ct.booking_id = cb.booking_id
+      WHERE ct.issued_at IS NOT NULL AND cb.booking_created_at IS NOT NULL)
+SELECT vendor_code, count(*) AS tickets, avg(m) AS avg_delay_minutes, min(m) AS min_delay_minutes,
+       max(m) AS max_delay_minutes, count(*) FILTER (WHERE m < 0) AS negative_delays
+FROM d GROUP BY vendor_code
+"""
+
+DIM_PARTNERS_SQL = """
+SELECT partner_id, partner_name, partner_type, country, createdAt AS created_at, dwh_load_time
+FROM (SELECT *, row_number() OVER (PARTITION BY partner_id ORDER BY dwh_load_time DESC) AS rn FROM partners)
+WHERE rn = 1
+"""
