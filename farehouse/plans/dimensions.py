@@ -19,10 +19,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.dedup import split_repeated_keys
+from farehouse.operators.dedup import latest_per_key, split_repeated_keys
 from farehouse.operators.incremental import VersionedTable, newer_than, sync_columns, target_marks, upsert
 from farehouse.plans import staging
 from farehouse.session import ensure_utc, work_dir
@@ -137,7 +137,93 @@ def late_bookings_lost(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+REPORT_SCHEMA = ("export_date date, batch_rows bigint, dropped_by_mark bigint, inserted bigint, updated bigint, "
+                 "rows_after bigint")
+
+
+def replay_in_one_pass(exports: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The per-day replay of the booking dimension computed in one pass.
+
+    While no run lowers the target's maximum created or updated time, the mark before
+    day d is the running maximum of the daily batch maxima of the earlier days, so every
+    row's fate is known without running the days in turn.  A mark can only fall when a
+    kept row replaces the row holding it with a smaller value; such rows are returned as
+    ``suspects`` and the caller must then replay day by day instead.
+
+    Returns (report, final dimension, suspects)."""
+    per_day = latest_per_key(
+        exports.select(*staging.BOOKING_FIELDS, "exported_at", "file_name", F.col("export_date").alias("_day")),
+        ["bookingid", "_day"], ["createdAt", "updatedAt", "exported_at", "file_name"],
+    )
+    load_ts = F.date_add("_day", 1).cast("timestamp")
+    rows = per_day.select(
+        F.col("bookingid").alias("booking_id"), F.col("createdAt").alias("booking_created_at"),
+        F.col("updatedAt").alias("booking_updated_at"), F.col("userSelectedCurrency").alias("booking_currency"),
+        F.col("partnerIdOffer").alias("partner_id_offer"), F.col("totalPrice").alias("booking_price"),
+        F.col("status").alias("booking_status"), "raw_meta", load_ts.alias("dwh_loaddatetime"), "_day",
+    )
+    # One row per export day: a small table, ordered in one task.
+    daily = rows.groupBy("_day").agg(
+        F.max("booking_created_at").alias("_dc"), F.max("booking_updated_at").alias("_du"),
+        F.count(F.lit(1)).alias("batch_rows"),
+    )
+    w = Window.orderBy("_day")
+    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    daily = (
+        daily.withColumn("_mc", F.max("_dc").over(prior)).withColumn("_mu", F.max("_du").over(prior))
+        .withColumn("_first", F.row_number().over(w) == 1)
+    )
+    tagged = rows.join(F.broadcast(daily.select("_day", "_mc", "_mu", "_first")), "_day")
+    keep = (
+        F.col("_first")
+        | F.coalesce(F.col("booking_created_at") > F.col("_mc"), F.lit(False))
+        | F.coalesce(F.col("booking_updated_at") > F.col("_mu"), F.lit(False))
+    )
+    kept = tagged.filter(keep)
+    by_id = Window.partitionBy("booking_id").orderBy("_day")
+    kept = (
+        kept.withColumn("_prev_c", F.lag("booking_created_at").over(by_id))
+        .withColumn("_prev_u", F.lag("booking_updated_at").over(by_id))
+        .withColumn("_update", F.col("booking_id").isNotNull() & F.lag("_day").over(by_id).isNotNull())
+        .withColumn("_later", F.lead("_day").over(by_id).isNotNull() & F.col("booking_id").isNotNull())
+    )
+
+    def falls(cur: str, prev: str, mark: str):
+        return (F.col(prev) == F.col(mark)) & (F.col(cur).isNull() | (F.col(cur) < F.col(prev)))
+
+    suspects = kept.filter(F.col("_update") & (falls("booking_created_at", "_prev_c", "_mc")
+                                               | falls("booking_updated_at", "_prev_u", "_mu")))
+    per_day = kept.groupBy("_day").agg(F.count(F.lit(1)).alias("_kept"), F.count(F.when(F.col("_update"), 1)).alias("updated"))
+    report = daily.join(per_day, "_day", "left").select(
+        F.col("_day").alias("export_date"), "batch_rows",
+        (F.col("batch_rows") - F.coalesce("_kept", F.lit(0))).alias("dropped_by_mark"),
+        (F.coalesce("_kept", F.lit(0)) - F.coalesce("updated", F.lit(0))).alias("inserted"),
+        F.coalesce("updated", F.lit(0)).alias("updated"),
+    )
+    report = report.withColumn("rows_after", F.sum("inserted").over(Window.orderBy("export_date")))
+    final = kept.filter(~F.col("_later")).select(*staging.CLEAN_BOOKING_COLUMNS)
+    return report.select(*[F.col(c).cast(t) for c, t in
+                           (x.split(" ") for x in REPORT_SCHEMA.split(", "))]), final, suspects
+
+
 def daily_replay(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Replay the booking dimension once per export day, in order, and report what each
+    run inserted, updated and dropped.
+
+    The replay runs in one pass (``replay_in_one_pass``) and writes the final dimension
+    and the report; when a mark could fall, it runs day by day instead
+    (``daily_replay_sequential``)."""
+    ensure_utc(spark)
+    exports = Tables(spark, root).export_bookings
+    base = work or work_dir(spark, "dim_bookings_daily")
+    report, final, suspects = replay_in_one_pass(exports)
+    if suspects.limit(1).count() > 0:
+        return daily_replay_sequential(spark, root, base)
+    VersionedTable(spark, f"{base}/dim").write(final, "final")
+    return VersionedTable(spark, f"{base}/report").write(report, "final")
+
+
+def daily_replay_sequential(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Replay the booking dimension once per export day in order, writing the dimension
     after each run; a restarted replay continues after the last committed day.
 
@@ -179,13 +265,13 @@ def daily_replay(spark: SparkSession, root: str, work: str | None = None) -> Dat
         rows_after = new_target.count()
         row = spark.createDataFrame(
             [(day, batch_rows, batch_rows - counts["kept"], counts["kept"] - counts["updated"], counts["updated"], rows_after)],
-            "export_date date, batch_rows bigint, dropped_by_mark bigint, inserted bigint, updated bigint, rows_after bigint",
+            REPORT_SCHEMA,
         )
         report.write(row.coalesce(1), run)
         target = new_target
     paths = [f"{report.path}/run={r}" for r in sorted(report.committed())]
     if not paths:
-        return spark.createDataFrame([], "export_date date, batch_rows bigint, dropped_by_mark bigint, inserted bigint, updated bigint, rows_after bigint")
+        return spark.createDataFrame([], REPORT_SCHEMA)
     return spark.read.parquet(*paths)
 
 
