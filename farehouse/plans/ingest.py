@@ -65,11 +65,13 @@ def daily_ingest(spark: SparkSession, files: DataFrame, day: str, load_ts: str,
 
 def typed_load(spark: SparkSession, files: DataFrame, day: str, database: str, location: str) -> DataFrame:
     """Create the database and six typed tables if absent, then overwrite them with the
-    day's records; returns rows per table."""
+    day's records; returns rows per table.  Tables live at fixed paths under
+    ``location``, so a later session finds the data of an earlier one."""
     parsed = parse_exports(files.filter(F.col("export_date") == F.lit(day).cast("date"))).cache()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for entity in ENTITIES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{entity} ({ENTITY_SCHEMAS[entity]}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{entity} ({ENTITY_SCHEMAS[entity]}) USING parquet "
+                  f"LOCATION '{location.rstrip('/')}/{entity}'")
         fields = [f.name for f in T.StructType.fromDDL(ENTITY_SCHEMAS[entity]).fields]
         entity_records(parsed, entity).select(*fields).write.insertInto(f"{database}.{entity}", overwrite=True)
     invalid_files(parsed).write.mode("overwrite").parquet(f"{location}/_rejected/process_date={day}")
