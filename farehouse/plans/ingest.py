@@ -225,3 +225,25 @@ def export_record_counts_daily_job(spark: SparkSession, root: str) -> DataFrame:
         "passengers": t.export_passengers, "ticket_segment": t.export_ticket_segments,
         "ticket_passenger": t.export_ticket_passengers,
     })
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COUNT_ENTITIES = {
+    "bookings": "export_bookings", "tickets": "export_tickets", "segments": "export_segments",
+    "passengers": "export_passengers", "ticket_segment": "export_ticket_segments",
+    "ticket_passenger": "export_ticket_passengers",
+}
+
+EXPORT_RECORD_COUNTS_DAILY_SQL = "WITH " + ",\n".join(
+    f"""{e}_f AS (
+  SELECT a.export_date, a.file_name, a.r, d.n FROM
+    (SELECT export_date, file_name, count(*) AS r FROM {t} GROUP BY ALL) a
+    JOIN (SELECT export_date, file_name, count(*) AS n FROM (SELECT DISTINCT * FROM {t}) GROUP BY ALL) d
+      ON a.export_date = d.export_date AND a.file_name = d.file_name)""" for e, t in _COUNT_ENTITIES.items()
+) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT export_date, '{e}' AS entity, CAST(sum(r) AS BIGINT) AS rows, count(*) AS files,
+       CAST(sum(r - n) AS BIGINT) AS repeated_rows,
+       CAST(sum(CASE WHEN suffix(file_name, '_r.json') THEN r ELSE 0 END) AS BIGINT) AS redelivered_rows
+FROM {e}_f GROUP BY export_date""" for e in _COUNT_ENTITIES
+)

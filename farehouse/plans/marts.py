@@ -223,6 +223,26 @@ def travel_mode_mix_monthly(segments: DataFrame) -> DataFrame:
     )
 
 
+def booking_lead_time_monthly(bookings: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per month of creation: bookings with a departing leg, and the mean, median and
+    largest hours from booking creation to the first departure, with the number of
+    bookings whose first departure precedes their creation."""
+    first_leg = (
+        segments.filter(F.col("booking_id").isNotNull() & F.col("departure_date_time").isNotNull())
+        .groupBy("booking_id").agg(F.min("departure_date_time").alias("_dep"))
+    )
+    b = bookings.filter(F.col("booking_id").isNotNull() & F.col("booking_created_at").isNotNull())
+    lead = (F.unix_seconds("_dep") - F.unix_seconds("booking_created_at")) / F.lit(3600.0)
+    rows = b.join(first_leg, "booking_id").select(month_start("booking_created_at").alias("month"), lead.alias("h"))
+    return rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.avg("h").alias("avg_lead_hours"),
+        F.percentile("h", 0.5).alias("median_lead_hours"),
+        F.max("h").alias("max_lead_hours"),
+        F.count(F.when(F.col("h") < 0, 1)).alias("negative_leads"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 def mart_daily_job(spark: SparkSession, root: str) -> DataFrame:
@@ -299,6 +319,12 @@ def travel_mode_mix_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return travel_mode_mix_monthly(StagingViews(spark, root).segments)
 
 
+def booking_lead_time_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lead time from booking to first departure per month."""
+    s = StagingViews(spark, root)
+    return booking_lead_time_monthly(s.bookings, s.segments)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # The warehouse's own four-join form: fact, tickets, bridge, passengers.
@@ -385,3 +411,13 @@ SELECT CAST(date_trunc('month', CAST(timezone('UTC', departure_date_time) AS DAT
          AS avg_duration_minutes
 FROM cs WHERE departure_date_time IS NOT NULL GROUP BY 1, 2
 """
+
+BOOKING_LEAD_TIME_MONTHLY_SQL = "WITH " + _CTE + f""",
+fl AS (SELECT booking_id, min(departure_date_time) AS dep FROM cs
+       WHERE booking_id IS NOT NULL AND departure_date_time IS NOT NULL GROUP BY 1),
+r AS (SELECT {_MONTH} AS month, date_diff('second', booking_created_at, dep) / 3600.0 AS h
+      FROM cb JOIN fl USING (booking_id) WHERE booking_created_at IS NOT NULL)
+SELECT month, count(*) AS bookings, avg(h) AS avg_lead_hours, quantile_cont(h, 0.5) AS median_lead_hours,
+       max(h) AS max_lead_hours, count(*) FILTER (WHERE h < 0) AS negative_leads
+FROM r GROUP BY 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farehouse.plans import checks, currency, marts, staging, star
+from farehouse.plans import checks, currency, ingest, marts, staging, star
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark, same
 
 CASES = {
@@ -44,6 +44,8 @@ CASES = {
     "price_spike_days": (checks.price_spike_days_job, checks.PRICE_SPIKE_DAYS_SQL),
     "ticket_volume_drop_days": (checks.ticket_volume_drop_days_job, checks.TICKET_VOLUME_DROP_DAYS_SQL),
     "orphan_link_report": (checks.orphan_link_report_job, checks.ORPHAN_LINK_REPORT_SQL),
+    "export_record_counts_daily": (ingest.export_record_counts_daily_job, ingest.EXPORT_RECORD_COUNTS_DAILY_SQL),
+    "booking_lead_time_monthly": (marts.booking_lead_time_monthly_job, marts.BOOKING_LEAD_TIME_MONTHLY_SQL),
 }
 
 
