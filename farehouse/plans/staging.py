@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions import starts_with_ci, title_case, to_ts
 from farehouse.operators.dedup import latest_per_key
-from farehouse.session import ensure_utc
+from farehouse.session import checkpoint_root, ensure_utc
 from farehouse.sources.tables import Tables
 
 # Load time stamped on the staging views when no run time is given.
@@ -168,6 +168,14 @@ class StagingViews:
             self._cache[name] = build()
         return self._cache[name]
 
+    def materialize(self) -> "StagingViews":
+        """Compute the views once and cut their lineage with a reliable checkpoint in the
+        shared checkpoint folder; jobs that read the views many times call this first."""
+        checkpoint_root(self.tables.spark)
+        for name in ("bookings", "tickets", "segments", "passengers", "rates"):
+            self._cache[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     @property
     def bookings(self) -> DataFrame:
         return self._get("bookings", lambda: clean_bookings(self.tables.export_bookings, self.load_ts))

@@ -85,7 +85,7 @@ def nightly_build(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Every layer in dependency order: staging, rate and booking/passenger histories,
     dimensions, calendar, bridges, fact, EUR fact, marts, KPIs and the health check.
     Returns one row per written table with its step number and row count."""
-    s = StagingViews(spark, root)
+    s = StagingViews(spark, root).materialize()
     t = Tables(spark, root)
     out = TableWriter(spark, folder)
     steps: list[tuple[int, str]] = []
@@ -108,7 +108,7 @@ def nightly_build(spark: SparkSession, root: str, folder: str) -> DataFrame:
     put(5, "mart_monthly_eur", marts.mart_monthly_eur(fact_eur, written["dim_tickets"], written["dim_passengers"]))
     put(5, "kpi_gross_booking_value", marts.kpi_gross_booking_value(s.bookings, eur))
     put(5, "partner_monthly_kpis", marts.partner_monthly_kpis(s.bookings, eur, t.partners))
-    put(6, "health_check_report", checks.health_report(s, star.Star(spark, root)))
+    put(6, "health_check_report", checks.health_report_from(s, written["dim_tickets"], written["dim_passengers"]))
     order = spark.createDataFrame(steps, "step int, table_name string")
     return order.join(out.counts([n for _, n in steps]), "table_name").select("step", "table_name", "row_count")
 
@@ -122,7 +122,7 @@ def staging_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 def star_schema_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the star schema and report rows per written table."""
-    s = StagingViews(spark, root)
+    s = StagingViews(spark, root).materialize()
     out = TableWriter(spark, work_dir(spark, "star_schema"))
     refresh_star(spark, s, out)
     return out.counts(STAR_TABLES)
@@ -130,7 +130,7 @@ def star_schema_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 def health_check_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily health check, written as a table after the core tables."""
-    s = StagingViews(spark, root)
+    s = StagingViews(spark, root).materialize()
     out = TableWriter(spark, work_dir(spark, "health_check"))
     written = refresh_star(spark, s, out)
     report = checks.health_report_from(s, written["dim_tickets"], written["dim_passengers"])
