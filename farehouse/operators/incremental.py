@@ -22,7 +22,7 @@ COMMIT_MARKER = "_COMMITTED"
 def target_marks(target: DataFrame | None, cols: Sequence[str]) -> dict[str, object]:
     """Maximum of each column over the target (None for an empty or missing target).
 
-    A single-row aggregate; only the scalars reach the driver, and they return to the
+    A single-row aggregate; only the scalars reach the Spark driver, and they return to the
     plan as literals that the batch scan can use as pushed filters.
     """
     if target is None:

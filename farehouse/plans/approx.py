@@ -53,7 +53,7 @@ def top_vendors(tickets: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFr
 
     Vendor counts are a partial aggregate (one row per vendor and input partition
     before the shuffle), so the counts are exact at the cost of a sketch; only the
-    total reaches the driver as a scalar."""
+    total reaches the Spark driver as a scalar."""
     counts = tickets.filter(F.col("vendor_code").isNotNull()).groupBy("vendor_code").agg(
         F.count(F.lit(1)).alias("tickets_approx"))
     total = counts.agg(F.sum("tickets_approx")).first()[0] or 0

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from farehouse.functions import title_case
 from farehouse.operators.dedup import latest_per_key, split_repeated_keys
