@@ -105,3 +105,20 @@ def test_fare_history_versions_only_on_change(spark):
         ("T-1", "B-1", "economy", T(2025, 1, 5), None),
         ("T-2", None, "First", T(2025, 1, 1), None),
     ], key=_key)
+
+
+def test_nightly_step_extends_the_replay(spark, sf0001):
+    """Applying the last export day to the replay of the earlier days gives the replay of
+    all days, with and without hard-delete tracking."""
+    from farehouse.plans.history import BOOKING_HISTORY_COLUMNS, apply_booking_day
+
+    exports = spark.read.parquet(f"{sf0001}/export_bookings.parquet")
+    last = exports.agg(F.max("export_date")).first()[0]
+    before = exports.filter(F.col("export_date") < F.lit(last))
+    for close in (True, False):
+        earlier = booking_history(before, close)
+        earlier = spark.createDataFrame(earlier.collect(), earlier.schema)
+        stepped = apply_booking_day(earlier, exports, last.isoformat(), close)
+        full = booking_history(exports, close)
+        assert sorted(stepped.select(*BOOKING_HISTORY_COLUMNS).collect(), key=_key) == \
+            sorted(full.select(*BOOKING_HISTORY_COLUMNS).collect(), key=_key)
