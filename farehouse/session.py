@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -18,11 +19,13 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    A folder of our own is set only when the session names none (local runs
-    and tests).
+    A folder of our own is set only when a local session names none.  On a cluster a
+    missing setting is an error: other machines would not see a folder made here.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="farehouse-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set(_CHECKPOINT_KEY, root)
@@ -37,6 +40,14 @@ def work_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/farehouse/{job}/{run}"
 
 
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below ``folder`` and read it back: later steps start from the
+    files, which survive lost executors, and still prune columns."""
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python's own I/O can use the path."""
     if path.startswith("file:"):
@@ -73,6 +84,6 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 __all__ = [
-    "ensure_utc", "checkpoint_root", "work_dir", "local_path", "exists", "list_dirs",
+    "ensure_utc", "checkpoint_root", "work_dir", "stored", "local_path", "exists", "list_dirs",
     "write_marker",
 ]
