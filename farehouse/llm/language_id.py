@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from farehouse.llm.arrow_text import slices, texts, utf8
 from farehouse.sources.tables import read_table
@@ -119,8 +120,8 @@ def sampled_grams(documents: DataFrame, per_language: int) -> tuple[list[np.ndar
     return [np.asarray(grams[int(i)].values) for i in chosen], [languages[i] for i in chosen]
 
 
-def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document.
+def predict(documents: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
+    """(key, lang_pred, score) of every document; the key may be any column, a struct of the whole row too.
 
     A text that is NULL or has no letter gets ``und`` with score 0, as does every text when
     nothing was learnt.
@@ -136,9 +137,10 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     shares = model.score(model.presence(text, place))
                     lettered = np.asarray(pc.match_substring_regex(text, r"\pL"), dtype=bool)
                     best, score = np.where(lettered, shares.argmax(axis=1), -1), np.where(lettered, shares.max(axis=1), 0.0)
-                yield pa.record_batch([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score, pa.float64())], ["doc_id", "lang_pred", "score"])
+                yield pa.record_batch([batch.column(key), pa.array(names[best], pa.string()), pa.array(score, pa.float64())], [key, "lang_pred", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(judge, "doc_id long, lang_pred string, score double")
+    schema = StructType([documents.schema[key], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return documents.select(key, "text").mapInArrow(judge, schema)
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 5):
