@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ FREQUENT_WORDS = 1 << 17  # words with a probability of their own, sent to every
 PARTITION_TOKENS = 1_500_000
 DISCOUNTED = 5  # counts up to this are discounted
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for the borders of a text among the word hashes
+SUMS = ("n_tokens", "n_known", "log_counts", "score")
 _LOW = np.uint64((1 << 48) - 1)
 
 
@@ -47,7 +49,7 @@ def token_hashes(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_counts(documents: DataFrame) -> DataFrame:
     """(word, count) of all tokens, by hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=16 << 20):
+        for batch in slices(batches, size=6 << 20):
             word, n = np.unique(token_hashes(texts(batch))[0], return_counts=True)
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n)], ["word", "count"])
 
@@ -101,7 +103,8 @@ def back_off(history: np.ndarray, word: np.ndarray, counts: np.ndarray, single:
 def packed_pairs(documents: DataFrame, partitions: int) -> DataFrame:
     """Occurrences of word pairs: for each slice of documents and partition one row of arrays."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=8 << 20):
+        for number, batch in enumerate(slices(batches, size=6 << 20)):
+            here = (TaskContext.get().partitionId() << 32) + number
             docs, held = (pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in ("doc_id", "held_out"))
             token, offsets = token_hashes(texts(batch))
             before = np.empty_like(token)
@@ -120,14 +123,14 @@ def packed_pairs(documents: DataFrame, partitions: int) -> DataFrame:
                 word = token[pairs]
                 first, stop = pairs[0], pairs[-1] + times[b - 1]
                 blobs = [before[pairs][head], np.diff(np.r_[head, len(pairs)]).astype(np.int32), (word & np.uint64(0xFFFFFFFF)).astype(np.uint32), (word >> np.uint64(32)).astype(np.uint16), times[a:b].astype(np.int32), doc[first:stop]]
-                yield pa.record_batch([pa.array([int(part[first])], pa.int32()), docs, held, *[pa.array([x.tobytes()], pa.binary()) for x in blobs]],
-                                      ["part", "docs", "held", "history", "pairs", "low", "high", "times", "doc"])
+                yield pa.record_batch([pa.array([int(part[first])], pa.int32()), pa.array([here]), docs, held, *[pa.array([x.tobytes()], pa.binary()) for x in blobs]],
+                                      ["part", "slice", "docs", "held", "history", "pairs", "low", "high", "times", "doc"])
 
-    return documents.mapInArrow(pack, "part int, docs array<long>, held array<boolean>, history binary, pairs binary, low binary, high binary, times binary, doc binary")
+    return documents.mapInArrow(pack, "part int, slice long, docs array<long>, held array<boolean>, history binary, pairs binary, low binary, high binary, times binary, doc binary")
 
 
-def evaluated_partition(rows: list[dict], single: SingleWords) -> dict[str, np.ndarray]:
-    """Sums per document over the occurrences of one partition of histories."""
+def evaluated_partition(rows: list[dict], single: SingleWords) -> pa.RecordBatch:
+    """Sums per document over the occurrences of one partition of histories, in one row for each slice."""
     def joined(name: str, kind: str) -> np.ndarray:
         return np.frombuffer(b"".join(r[name] for r in rows), dtype=kind)
 
@@ -147,13 +150,35 @@ def evaluated_partition(rows: list[dict], single: SingleWords) -> dict[str, np.n
     probability, total = back_off(history[first], word[first], counts, single)
     inner = history[first] != BEGIN
     n = int(shift[-1])
-    sums = {
-        "doc_id": np.concatenate([np.asarray(r["docs"], dtype=np.int64) for r in rows]), "n_tokens": np.bincount(doc, minlength=n),
-        "n_known": np.bincount(doc, (inner & (total > 0))[of], n).astype(np.int64),
-        "log_counts": np.bincount(doc, np.where(inner, np.log10(total + 1), 0.0)[of], n), "score": np.bincount(doc, np.log10(probability)[of], n),
-    }
-    present = sums["n_tokens"] > 0
-    return {k: v[present] for k, v in sums.items()}
+    sums = np.stack([
+        np.bincount(doc, minlength=n), np.bincount(doc, (inner & (total > 0))[of], n),
+        np.bincount(doc, np.where(inner, np.log10(total + 1), 0.0)[of], n), np.bincount(doc, np.log10(probability)[of], n)])
+    present = np.flatnonzero(sums[0])
+    cuts = np.searchsorted(present, shift)
+    doc_id = np.concatenate([np.asarray(r["docs"], dtype=np.int64) for r in rows])[present]
+    place = present - np.repeat(shift[:-1], np.diff(cuts))
+    lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(v)) for v in (doc_id, place, *sums[:, present])]
+    return pa.record_batch([pa.array([r["slice"] for r in rows], pa.int64()), *lists], ["slice", "doc_id", "place", *SUMS])
+
+
+def summed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document from the rows of all partitions, which arrive ordered by slice."""
+    def summed(rows: pa.Table) -> pa.RecordBatch:
+        flat = {c: np.asarray(pc.list_flatten(rows[c])) for c in ("doc_id", "place", *SUMS)}
+        doc, first, row = np.unique(flat["place"], return_index=True, return_inverse=True)
+        return pa.record_batch([pa.array(flat["doc_id"][first]), *[pa.array(np.bincount(row, flat[c], len(doc))) for c in SUMS]], ["doc_id", *SUMS])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        number = np.asarray(batch.column("slice"))
+        cuts = np.r_[0, np.flatnonzero(np.diff(number)) + 1, len(number)]
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            if held and a < b and held[0].column("slice")[0].as_py() != number[a]:
+                yield summed(pa.Table.from_batches(held))
+                held = []
+            held += [batch.slice(a, b - a)] if a < b else []
+    if held:
+        yield summed(pa.Table.from_batches(held))
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -179,18 +204,19 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 row = {k: v.values if k in ("docs", "held") else v.as_py() for k, v in row.items()}
                 if held and held[0]["part"] != row["part"]:
-                    yield pa.record_batch(evaluated_partition(held, single))
+                    yield evaluated_partition(held, single)
                     held = []
                 held.append(row)
         if held:
-            yield pa.record_batch(evaluated_partition(held, single))
+            yield evaluated_partition(held, single)
 
     partitions = int(total // PARTITION_TOKENS + 1)
-    sums = packed_pairs(marked, partitions).repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(
-        evaluate, "doc_id long, n_tokens long, n_known long, log_counts double, score double")
-    texts_ = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "log_counts", "score")])
+    lists = ", ".join(f"{c} array<double>" for c in SUMS)
+    parts = packed_pairs(marked, partitions).repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(
+        evaluate, f"slice long, doc_id array<long>, place array<long>, {lists}")
+    sums = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(summed_slices, "doc_id long, " + ", ".join(f"{c} double" for c in SUMS))
     base = F.col("log_counts") + F.log10(F.lit(float(ends + 1))) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-    return texts_.select("doc_id", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    return sums.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), (F.col("n_known") + int(ends > 0)).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
 def text_probability_job(spark: SparkSession, root: str) -> DataFrame:
