@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from farehouse.llm.arrow_text import codes, row_starts, words
 
-CACHED_WORDS = 300_000  # words a worker remembers between batches
+CACHED_WORDS = 1_000_000  # words a task remembers between batches
 
 
 class WordTokenizer:
