@@ -5,9 +5,8 @@ Spark has no as-of join.  The right side (a rate series) is turned into validity
 intervals ``[date, next date)``; closed intervals are expanded to one row per day,
 which makes the lookup an equi-join on ``(key, day)``.  The open interval after each
 key's last date is one row per key and is joined on the key with ``day >= date``.
-Both tables are sized by the calendar span of the series, not by the left side; their
-row count is checked before they are broadcast, and above the limit the same joins run
-as shuffle joins.
+Both tables are sized by the calendar span of the series, not by the left side, and Spark
+picks the kind of join from their size.
 """
 
 from __future__ import annotations
@@ -15,17 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest day-expanded right side that is broadcast (rows).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def asof_lookup(left: DataFrame, left_key: str, left_day: Column, right: DataFrame, right_key: str,
-                right_date: str, values: list[str], prefix: str = "",
-                broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                right_date: str, values: list[str], prefix: str = "") -> DataFrame:
     """Add ``<prefix><right_date>`` and ``<prefix><value>`` columns to ``left``.
 
     Right rows must be unique per ``(right_key, right_date)``.  The value of the latest
@@ -41,8 +31,6 @@ def asof_lookup(left: DataFrame, left_key: str, left_day: Column, right: DataFra
     last = intervals.filter(F.col("_next").isNull()).select(
         "_k", F.col("_d").alias("_ld"), *[F.col(v).alias(f"_l_{v}") for v in values]
     )
-    daily = _maybe_broadcast(daily, broadcast_limit)
-    last = _maybe_broadcast(last, broadcast_limit)
 
     tagged = left.withColumn("_lday", left_day)
     j1 = tagged.join(daily, (tagged[left_key] == daily["_k"]) & (tagged["_lday"] == daily["_day"]), "left").drop("_k", "_day")

@@ -33,13 +33,12 @@ def target_marks(target: DataFrame | None, cols: Sequence[str]) -> dict[str, obj
 
 def newer_than(marks: dict[str, object], floor=None) -> Column | None:
     """Predicate: any column strictly above its mark.  A column whose mark is missing
-    (empty target) compares against ``floor``; with no floor the filter is off."""
-    preds = []
-    for c, m in marks.items():
-        bound = m if m is not None else floor
-        if bound is None:
-            return None
-        preds.append(F.col(c) > F.lit(bound))
+    compares against ``floor``; with no floor it lets no row pass.  Where no column has a
+    mark (empty target) the filter is off."""
+    bounds = {c: m if m is not None else floor for c, m in marks.items()}
+    preds = [F.col(c) > F.lit(bound) for c, bound in bounds.items() if bound is not None]
+    if not preds:
+        return None
     out = preds[0]
     for p in preds[1:]:
         out = out | p

@@ -54,6 +54,9 @@ def test_high_water_mark_nulls_compare_false(spark):
         "c timestamp, u timestamp")
     assert batch.filter(newer_than(marks)).count() == 2
     assert newer_than(target_marks(None, ["c"])) is None
+    first, *_ = marks
+    assert batch.filter(newer_than(marks | {"never_filled": None})).count() == 2
+    assert batch.filter(newer_than({first: marks[first], "never_filled": None})).count() <= 2
 
 
 def test_child_dimension_quarantines_ambiguous_ids(spark):
