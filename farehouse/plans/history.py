@@ -119,12 +119,14 @@ def rate_history(rates: DataFrame) -> DataFrame:
 
 
 def ticket_fare_history(exports: DataFrame) -> DataFrame:
-    """Fare-class versions per (ticket, booking) across deliveries."""
+    """Fare-class versions per (ticket, booking) across deliveries.  Where one delivery repeats a
+    ticket with several fare classes, the greatest one counts (NULL lowest)."""
     t = exports.filter(F.col("ticketid").isNotNull() & ~starts_with_ci("ticketid", staging.TEST_TICKET_PREFIX))
     t = t.select(
         F.col("ticketid").alias("ticket_id"), F.col("bookingid").alias("booking_id"),
         F.col("fareClass").alias("fare_class"), "exported_at", "file_name",
     )
+    t = t.groupBy("ticket_id", "booking_id", "exported_at", "file_name").agg(F.max("fare_class").alias("fare_class"))
     return value_runs(t, ["ticket_id", "booking_id"], ["exported_at", "file_name"], "fare_class", "exported_at")
 
 

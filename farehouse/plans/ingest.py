@@ -2,7 +2,7 @@
 
 * ``daily_ingest``: one export day's files, all of them; split into the six entities,
   stamped with the run's load time, written as dated CSV extracts and into the stage
-  tables; unparseable files are reported.
+  tables; unparseable files and values of the wrong type are reported.
 * ``typed_load``: the manual load into typed raw tables of a database created on
   first use.
 * ``backfill``: every delivered file, bad ones skipped, each entity unioned by field
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from farehouse.operators.incremental import VersionedTable
 from farehouse.session import ensure_utc, list_dirs, work_dir
 from farehouse.sources.exports import (
-    ENTITIES, ENTITY_SCHEMAS, entity_records, invalid_files, parse_exports, record_counts, stamp_load_time,
+    ENTITIES, ENTITY_SCHEMAS, converted, entity_records, invalid_files, parse_exports, record_counts, stamp_load_time,
+    unconverted_values, with_json_object,
 )
 from farehouse.sources.extracts import replace_stage_table, write_extract
 from farehouse.sources.tables import Tables
@@ -53,6 +54,7 @@ def daily_ingest(spark: SparkSession, files: DataFrame, day: str, load_ts: str,
     """Load one export day; returns rows loaded per entity."""
     parsed = parse_exports(files.filter(F.col("export_date") == F.lit(day).cast("date"))).cache()
     invalid_files(parsed).write.mode("overwrite").parquet(f"{work}/rejected/process_date={day}")
+    unconverted_values(parsed).write.mode("overwrite").parquet(f"{work}/unconverted/process_date={day}")
     for entity in ENTITIES:
         rows = stamp_load_time(entity_records(parsed, entity), load_ts)
         write_extract(rows, f"{work}/extract", entity, day)
@@ -82,9 +84,22 @@ def typed_load(spark: SparkSession, files: DataFrame, day: str, database: str, l
 
 
 def _record_maps(parsed_maps: DataFrame, entity: str) -> DataFrame:
-    return parsed_maps.filter(F.col("valid")).select(
-        "file_name", "export_date", F.explode(F.col(f"maps.{entity}")).alias("_m")
-    )
+    """Records of one array, as the known fields ``_r`` and as a map ``_m`` of all fields."""
+    arrays = parsed_maps.filter(F.col("valid")).select(
+        "file_name", "export_date", F.col(f"doc.{entity}").alias("_r"), F.col(f"maps.{entity}").alias("_m"))
+    return arrays.select("file_name", "export_date", F.inline(F.arrays_zip("_r", "_m")))
+
+
+def distinct_names(fields: list[str], taken: list[str]) -> dict[str, str]:
+    """Column name for each field: its own, followed by underscores where it differs from another name by case at most."""
+    used, names = {t.lower() for t in taken}, {}
+    for field in fields:
+        name = field
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names[field] = name
+    return names
 
 
 def backfill(spark: SparkSession, files: DataFrame, run_id: str, folder: str) -> DataFrame:
@@ -92,15 +107,15 @@ def backfill(spark: SparkSession, files: DataFrame, run_id: str, folder: str) ->
     save it under ``folder/run_id=<id>/<entity>``; returns per-file validity and counts."""
     parsed = parse_exports(files)
     map_schema = "struct<" + ",".join(f"{e}:array<map<string,string>>" for e in ENTITIES) + ">"
-    parsed = parsed.withColumn("maps", F.when(F.col("valid"), F.from_json("body", map_schema))).cache()
+    parsed = with_json_object(parsed, "body", map_schema, "maps").cache()
     for entity in ENTITIES:
         records = _record_maps(parsed, entity)
         known = T.StructType.fromDDL(ENTITY_SCHEMAS[entity])
         names = [f.name for f in known.fields]
         seen = [r[0] for r in records.select(F.explode(F.map_keys("_m"))).distinct().collect()]
         extra = sorted(k for k in seen if k not in names)
-        cols = [F.col("_m")[f.name].cast(f.dataType).alias(f.name) for f in known.fields]
-        cols += [F.col("_m")[k].alias(k) for k in extra]
+        cols = [converted("_r", f).alias(f.name) for f in known.fields]
+        cols += [F.col("_m")[k].alias(name) for k, name in distinct_names(extra, [*names, "file_name", "export_date"]).items()]
         table = records.select(*cols, "file_name", "export_date")
         table.write.mode("overwrite").parquet(f"{folder}/run_id={run_id}/{entity}")
     counts = record_counts(parsed).select(
@@ -131,8 +146,7 @@ def restore_backfill(spark: SparkSession, folder: str, stage_root: str, run_id:
 def schema_drift(files: DataFrame, fixed: list[str] = BOOKING_EXPORT_FIELDS) -> DataFrame:
     """Per valid file with booking records: fixed fields that no record carries and
     fields that are not in the fixed schema."""
-    parsed = parse_exports(files).filter(F.col("valid"))
-    maps = parsed.select("file_name", F.from_json("body", "struct<bookings:array<map<string,string>>>").alias("m"))
+    maps = with_json_object(files, "body", "struct<bookings:array<map<string,string>>>", "m").select("file_name", "m")
     keys = maps.select("file_name", F.explode("m.bookings").alias("r")).select(
         "file_name", F.explode(F.map_keys("r")).alias("k")
     )

@@ -18,6 +18,7 @@ from farehouse.operators.dedup import latest_per_key, split_repeated_keys
 from farehouse.plans.staging import CLEAN_VIEWS_CTE as _CTE
 from farehouse.plans.staging import DEFAULT_LOAD_TS, StagingViews
 from farehouse.session import ensure_utc
+from farehouse.sources.exports import with_json_object
 from farehouse.sources.tables import Tables
 
 CALENDAR_START = "2020-01-01"
@@ -140,11 +141,10 @@ META_SCHEMA = "map<string,string>"
 
 def booking_meta_flat(bookings: DataFrame) -> DataFrame:
     """``source`` and ``device`` read from the raw metadata JSON object text."""
-    meta = F.from_json(F.col("raw_meta"), META_SCHEMA)
-    return bookings.select(
+    return with_json_object(bookings, "raw_meta", META_SCHEMA, "_meta").select(
         "booking_id",
-        meta.getItem("source").alias("source"),
-        meta.getItem("device").alias("device"),
+        F.col("_meta")["source"].alias("source"),
+        F.col("_meta")["device"].alias("device"),
     )
 
 

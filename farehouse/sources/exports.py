@@ -3,13 +3,16 @@
 An export file is one JSON document holding ``exported_at`` and six arrays of records.
 Files arrive as rows of (file_name, export_date, body): from the delivery table, or read
 from a landing folder with ``read_export_folder``.  Each body is parsed on the executors
-with ``from_json`` and an explicit nullable schema; a body that is not valid JSON is
-marked invalid and loads nothing.  A multi-line document cannot be split, so parsing
+with ``from_json``; a body that is not one valid JSON object is marked invalid and loads
+nothing.  Record fields are read untyped and then converted, so a value of the wrong type
+becomes NULL (see ``unconverted_values``) and costs neither its record nor its file.  A multi-line document cannot be split, so parsing
 scales with the number of files.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,28 +36,48 @@ ENTITY_SCHEMAS: dict[str, str] = {
     "ticket_passenger": "ticketId string, passengerId string",
 }
 ENTITIES = list(ENTITY_SCHEMAS)
-CORRUPT = "_corrupt_record"
 
 
 def _struct(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-def export_schema() -> T.StructType:
-    """The document schema: ``exported_at``, the six arrays and a corrupt-record slot."""
-    fields = [T.StructField("exported_at", T.TimestampType(), True)]
+def export_schema() -> str:
+    """The document type: ``exported_at`` and the six arrays, values as text and prices as
+    variants, because JSON numbers lose digits when they are read as text."""
+    arrays = []
     for name, ddl in ENTITY_SCHEMAS.items():
-        fields.append(T.StructField(name, T.ArrayType(_struct(ddl), True), True))
-    fields.append(T.StructField(CORRUPT, T.StringType(), True))
-    return T.StructType(fields)
+        fields = [f"{f.name}:{'variant' if isinstance(f.dataType, T.DecimalType) else 'string'}" for f in _struct(ddl).fields]
+        arrays.append(f"{name}:array<struct<{','.join(fields)}>>")
+    return f"struct<exported_at:string,{','.join(arrays)}>"
+
+
+def converted(record: str, field: T.StructField) -> Column:
+    """A field of a parsed record in its own type; NULL where the value does not fit."""
+    value = F.col(f"{record}.{field.name}")
+    if isinstance(field.dataType, T.DecimalType):
+        return F.try_variant_get(value, "$", field.dataType.simpleString())
+    return value.try_cast(field.dataType)
+
+
+def _as_text(record: str, field: T.StructField) -> Column:
+    value = F.col(f"{record}.{field.name}")
+    return F.try_variant_get(value, "$", "string") if isinstance(field.dataType, T.DecimalType) else value
+
+
+def with_json_object(df: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+    """Add ``name``: the JSON object in column ``text`` read as ``schema``, NULL unless the whole text is one valid object.
+
+    The text is read inside a wrapping object that has a closing mark.  The parser reaches
+    the mark only if the text is neither cut off nor followed by anything else."""
+    wrapped = F.from_json(F.concat(F.lit('{"document":'), F.col(text), F.lit(',"complete":true}')),
+                          f"document {schema}, complete boolean", {"allowSingleQuotes": "false"})
+    return df.withColumn("_wrapped", wrapped).withColumn(name, F.when(F.col("_wrapped.complete"), F.col("_wrapped.document"))).drop("_wrapped")
 
 
 def parse_exports(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed document) and ``valid`` to each file row."""
-    doc = F.from_json(F.col(body), export_schema(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    parsed = files.withColumn("doc", doc)
-    valid = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return with_json_object(files, body, export_schema(), "doc").withColumn("valid", F.col("doc").isNotNull())
 
 
 def record_counts(parsed: DataFrame) -> DataFrame:
@@ -67,10 +90,23 @@ def entity_records(parsed: DataFrame, entity: str, extra: list[str] | None = Non
     """Records of one array over the valid files, with delivery columns."""
     extra = extra or []
     rows = parsed.filter(F.col("valid")).select(
-        F.explode(f"doc.{entity}").alias("_r"), F.col("doc.exported_at").alias("exported_at"), *extra
+        F.explode(f"doc.{entity}").alias("_r"), F.col("doc.exported_at").try_cast("timestamp").alias("exported_at"), *extra
     )
-    fields = [f.name for f in _struct(ENTITY_SCHEMAS[entity]).fields]
-    return rows.select(*[F.col(f"_r.{f}").alias(f) for f in fields], "exported_at", *extra)
+    fields = _struct(ENTITY_SCHEMAS[entity]).fields
+    return rows.select(*[converted("_r", f).alias(f.name) for f in fields], "exported_at", *extra)
+
+
+def unconverted_values(parsed: DataFrame) -> DataFrame:
+    """(file_name, export_date, entity, field, value) of record values that do not fit the type of their field."""
+    found = []
+    for entity, ddl in ENTITY_SCHEMAS.items():
+        typed = [f for f in _struct(ddl).fields if not isinstance(f.dataType, T.StringType)]
+        if typed:
+            records = parsed.filter("valid").select("file_name", "export_date", F.explode(f"doc.{entity}").alias("_r"))
+            values = F.array(*[F.when(converted("_r", f).isNull(), F.struct(
+                F.lit(f.name).alias("field"), _as_text("_r", f).alias("value"))) for f in typed])
+            found.append(records.select("file_name", "export_date", F.lit(entity).alias("entity"), F.inline(values)).filter("value is not null"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def stamp_load_time(df: DataFrame, load_ts: str | Column, name: str = "dwh_load_time") -> DataFrame:

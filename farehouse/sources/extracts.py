@@ -2,9 +2,10 @@
 
 The daily extract of an entity is UTF-8 CSV with a header, one folder per entity and
 process day; a rerun replaces the day and an empty day leaves it empty.  Stage tables
-hold only the last load and are replaced whole.  Extracts are read back by header with
-detected types and then bound to the export schema by column name, never by position,
-since the column order of older extracts differs.
+hold only the last load and are replaced whole.  Extracts are read back by header and
+bound to the export schema by column name, never by position, since the column order of
+older extracts differs.  Values are converted from their own text: types detected first
+would turn the id 00123 into 123 and round long prices.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
-    "inferSchema": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -51,21 +51,18 @@ def write_extract(df: DataFrame, folder: str, entity: str, process_date: str, st
 
 
 def read_extract(spark: SparkSession, path: str, entity: str, stamp: str | None = "dwh_load_time") -> DataFrame:
-    """Read an extract by header with detected types, then cast each export field by
-    name to its export type; fields missing from the file read as NULL."""
+    """Read an extract by header and convert each export field by name to its export type;
+    fields missing from the file, and values that do not convert, read as NULL."""
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     schema = T.StructType.fromDDL(ENTITY_SCHEMAS[entity])
     cols = []
     for f in schema.fields:
         if f.name in raw.columns:
-            src = F.col(f"`{f.name}`")
-            if isinstance(f.dataType, (T.TimestampType, T.DecimalType)):
-                src = src.cast("string")
-            cols.append(src.cast(f.dataType).alias(f.name))
+            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     if stamp:
-        cols.append(F.col(stamp).cast("string").cast("timestamp").alias(stamp) if stamp in raw.columns
+        cols.append(F.col(stamp).try_cast("timestamp").alias(stamp) if stamp in raw.columns
                     else F.lit(None).cast("timestamp").alias(stamp))
     return raw.select(*cols)
 
