@@ -122,3 +122,14 @@ def test_nightly_step_extends_the_replay(spark, sf0001):
         full = booking_history(exports, close)
         assert sorted(stepped.select(*BOOKING_HISTORY_COLUMNS).collect(), key=_key) == \
             sorted(full.select(*BOOKING_HISTORY_COLUMNS).collect(), key=_key)
+
+
+def test_fare_history_counts_a_repeated_ticket_once_per_delivery(spark):
+    # Made-up deliveries: the second one holds the ticket twice, with different fare classes.
+    rows = [("T1", "B1", "eco", "2025-01-01 00:00:00", "a"), ("T1", "B1", "flex", "2025-01-02 00:00:00", "b"), ("T1", "B1", None, "2025-01-02 00:00:00", "b"),
+            ("T1", "B1", "flex", "2025-01-03 00:00:00", "c")]
+    exports = spark.createDataFrame(rows, "ticketid string, bookingid string, fareClass string, exported_at string, file_name string").withColumn(
+        "exported_at", F.col("exported_at").cast("timestamp"))
+    for order in ("file_name", "fareClass"):
+        got = ticket_fare_history(exports.orderBy(order)).orderBy("valid_from").collect()
+        assert [(r.fare_class, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got] == [("eco", 1, 2), ("flex", 2, None)]
