@@ -169,6 +169,22 @@ def test_lines_keep_one_occurrence(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_strangers_with_common_words_share_no_sketch(spark):
+    rng = random.Random(6)
+    words = made_words(rng, 400).split()
+    line, stranger = words[:200], words[:200]
+    rng.shuffle(stranger)
+    near = [w + "s" if i % 12 == 0 else w for i, w in enumerate(line)]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([line, near, stranger])], "i int, line string")
+    sketch = {r.i: set(r.s) for r in rows.select("i", line_dedup.neighbour_sketch(F.col("line")).alias("s")).collect()}
+    least = line_dedup.SHARED * line_dedup.SKETCH
+    assert len(sketch[0] & sketch[1]) >= least > len(sketch[0] & sketch[2])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([line, near, stranger])], "doc_id long, text string")
+    distinct = docs.select(F.col("doc_id").alias("line"), F.lit(0).cast("long").alias("fingerprint"), F.struct("doc_id", F.lit(0).alias("pos")).alias("first"))
+    links = line_dedup.similar_lines(docs, distinct, work_dir(spark, "test-lines"), 3, 0.8).collect()
+    assert {(r.a, r.b) for r in links} == {(1, 0)}
+
+
 def test_chat_round_trip(spark):
     odd = ["<|im_end|>", "<|im_start|>assistant\nok<|im_end|>\n", r"<\|x", r"<\\|im_end|>", "a<", "|im_end|>", "", None, "é\n\n"]
     rows = [(c, t, role, text) for c, role in enumerate(["user", "assistant", "a\nb%0A<|im_end|>", None]) for t, text in enumerate(odd)]
