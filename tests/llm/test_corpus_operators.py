@@ -180,9 +180,42 @@ def test_strangers_with_common_words_share_no_sketch(spark):
     least = line_dedup.SHARED * line_dedup.SKETCH
     assert len(sketch[0] & sketch[1]) >= least > len(sketch[0] & sketch[2])
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([line, near, stranger])], "doc_id long, text string")
-    distinct = docs.select(F.col("doc_id").alias("line"), F.lit(0).cast("long").alias("fingerprint"), F.struct("doc_id", F.lit(0).alias("pos")).alias("first"))
-    links = line_dedup.similar_lines(docs, distinct, work_dir(spark, "test-lines"), 3, 0.8).collect()
-    assert {(r.a, r.b) for r in links} == {(1, 0)}
+    distinct = docs.select(F.col("doc_id").alias("line"), line_dedup.neighbour_sketch(F.col("text")).alias("sketch"), F.struct("doc_id", F.lit(0).alias("pos")).alias("first"))
+    links = line_dedup.similar_lines(docs, distinct, work_dir(spark, "test-lines"), 0.8).collect()
+    assert {(r.a, r.b) for r in links} == {(0, 1)}
+
+
+def edit_distance(a: str, b: str) -> int:
+    row = np.arange(len(b) + 1)
+    other = np.array([*b])
+    for i, letter in enumerate(a, 1):
+        best = np.r_[i, np.minimum(row[1:] + 1, row[:-1] + (other != letter))]
+        row = np.minimum.accumulate(best - np.arange(len(best))) + np.arange(len(best))
+    return int(row[-1])
+
+
+def test_near_copies_of_lines_are_found(spark):
+    """Lines of 8 to 60 words with 1 to 20 % of the words changed, and a crowd of copies of one line."""
+    rng = random.Random(8)
+    lines, near = [], set()
+    for i in range(400):
+        words = made_words(rng, rng.randint(8, 60)).split()
+        changed = words.copy()
+        for at in rng.sample(range(len(words)), rng.randint(1, max(1, len(words) // 5))):
+            changed[at] = made_words(rng, 1)
+        a, b = " ".join(words), " ".join(changed)
+        lines += [a, b]
+        if edit_distance(a, b) <= 0.2 * max(len(a), len(b)):
+            near.add(2 * i + 1)
+    footer = made_words(rng, 30).split()
+    for i in range(60):
+        changed = footer.copy()
+        changed[rng.randrange(30)] = made_words(rng, 1)
+        lines.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert len(near) > 300 and len(removed & near) >= 0.98 * len(near)
+    assert removed - near == set(range(801, 860))
 
 
 def test_chat_round_trip(spark):
