@@ -8,8 +8,8 @@ number of the document it stands in, so a partition is counted, normalised and e
 in one place and only sums per document leave it.  A slice of the corpus names each
 distinct pair once, which keeps this exchange small.
 
-Single words: the most frequent ones keep their own probability, all others, unknown words
-included, share the rest evenly.
+Single words: every learnt word keeps its own probability.  The counts of the most frequent
+ones are sent to every task; those of the others are joined to the partitions that need them.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from farehouse.llm.arrow_text import codes, row_starts, slices, texts, words
 from farehouse.session import stored, work_dir
 from farehouse.sources.tables import read_table
 
-FREQUENT_WORDS = 1 << 17  # words with a probability of their own, sent to every task
+FREQUENT_WORDS = 1 << 17  # words whose counts are sent to every task
 PARTITION_TOKENS = 1_500_000
 DISCOUNTED = 5  # counts up to this are discounted
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for the borders of a text among the word hashes
@@ -60,10 +60,18 @@ class SingleWords:
     """Probability of single words from the ``total`` tokens and ``distinct`` words learnt."""
 
     def __init__(self, frequent: np.ndarray, counts: np.ndarray, total: int, distinct: int):
-        order = np.argsort(frequent & _LOW)
+        order, self.total = np.argsort(frequent & _LOW), total
         self.words, self.shares = (frequent & _LOW)[order], counts[order] / (total + 1)
         self.rest = (total + 1 - counts.sum()) / (total + 1) / (distinct - len(frequent) + 1)
 
+    def extended(self, words: np.ndarray, counts: np.ndarray) -> SingleWords:
+        """With other learnt words; those that are still missing count as unknown."""
+        whole = SingleWords(words, counts, self.total, len(words))
+        own, shares = np.r_[self.words, whole.words], np.r_[self.shares, whole.shares]
+        order = np.argsort(own)
+        whole.words, whole.shares, whole.rest = own[order], shares[order], 1 / (self.total + 1)
+        return whole
+
     def probability(self, word: np.ndarray) -> np.ndarray:
         """For words given by the lower 48 bits of their hashes."""
         if not len(self.words):
@@ -100,18 +108,36 @@ def back_off(history: np.ndarray, word: np.ndarray, counts: np.ndarray, single:
     return np.where(counts > 0, kept / size[group], weight[group] * own), total[group]
 
 
+def word_pairs(batch: pa.RecordBatch, partitions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each token, the token, the offsets of the texts and the partition of each pair."""
+    token, offsets = token_hashes(texts(batch))
+    before = np.empty_like(token)
+    before[1:] = token[:-1]
+    before[offsets[:-1]] = BEGIN
+    return before, token, offsets, ((before * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(partitions)
+
+
+def rare_words(documents: DataFrame, counted: DataFrame, partitions: int, single: SingleWords) -> DataFrame:
+    """(part, words, counts): the learnt words outside ``single`` that each partition of pairs holds."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=6 << 20):
+            _, token, _, part = word_pairs(batch, partitions)
+            rare = ~np.isin(token & _LOW, single.words)
+            found = np.unique(np.stack([part[rare], token[rare]]), axis=1)
+            yield pa.record_batch([pa.array(found[0].astype(np.int32)), pa.array(found[1].view(np.int64))], ["part", "word"])
+
+    found = documents.select("text").mapInArrow(find, "part int, word long").distinct().join(counted, "word")
+    return found.groupBy("part").agg(F.collect_list(F.struct("word", "count")).alias("found")).select("part", F.col("found.word").alias("words"), F.col("found.count").alias("counts"))
+
+
 def packed_pairs(documents: DataFrame, partitions: int) -> DataFrame:
     """Occurrences of word pairs: for each slice of documents and partition one row of arrays."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(slices(batches, size=6 << 20)):
             here = (TaskContext.get().partitionId() << 32) + number
             docs, held = (pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in ("doc_id", "held_out"))
-            token, offsets = token_hashes(texts(batch))
-            before = np.empty_like(token)
-            before[1:] = token[:-1]
-            before[offsets[:-1]] = BEGIN
+            before, token, offsets, part = word_pairs(batch, partitions)
             doc = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(offsets))
-            part = ((before * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(partitions)
             order = np.lexsort((token, before, part))
             part, before, token, doc = part[order], before[order], token[order] & _LOW, doc[order]
             new = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (token[1:] != token[:-1])]) if len(part) else np.zeros(0, dtype=int)
@@ -199,20 +225,25 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
+        known = everywhere = single.extended(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                row = {k: v.values if k in ("docs", "held") else v.as_py() for k, v in row.items()}
+                row = {k: v.values if k in ("docs", "held", "words", "counts") else v.as_py() for k, v in row.items()}
                 if held and held[0]["part"] != row["part"]:
-                    yield evaluated_partition(held, single)
-                    held = []
-                held.append(row)
+                    yield evaluated_partition(held, known)
+                    held, known = [], everywhere
+                if row["slice"] is None:  # comes first in its partition
+                    known = single.extended(np.asarray(row["words"]).view(np.uint64), np.asarray(row["counts"]))
+                else:
+                    held.append(row)
         if held:
-            yield evaluated_partition(held, single)
+            yield evaluated_partition(held, known)
 
     partitions = int(total // PARTITION_TOKENS + 1)
     lists = ", ".join(f"{c} array<double>" for c in SUMS)
-    parts = packed_pairs(marked, partitions).repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(
+    pairs = packed_pairs(marked, partitions).unionByName(rare_words(marked, counted, partitions, single), allowMissingColumns=True)
+    parts = pairs.repartition(partitions, "part").sortWithinPartitions("part", F.asc_nulls_first("slice")).mapInArrow(
         evaluate, f"slice long, doc_id array<long>, place array<long>, {lists}")
     sums = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(summed_slices, "doc_id long, " + ", ".join(f"{c} double" for c in SUMS))
     base = F.col("log_counts") + F.log10(F.lit(float(ends + 1))) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))

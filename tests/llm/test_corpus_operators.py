@@ -125,6 +125,16 @@ def test_scores_cover_all_texts(documents, texts, nothing):
     assert katz_model.score_texts(nothing, F.lit(False)).count() == 0
 
 
+def test_rare_words_keep_their_own_probability(spark):
+    common = " ".join(f"w{i}" for i in range(katz_model.FREQUENT_WORDS + 10))
+    rows = [(i, common) for i in range(7)] + [(i, "rare") for i in range(7, 13)] + [(13, "new rare"), (14, "new newer")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    score = {r.doc_id: r.score for r in katz_model.score_texts(docs, F.col("doc_id") > 12).collect()}
+    tokens = 7 * (katz_model.FREQUENT_WORDS + 10) + 6 + 13
+    # "rare" was seen six times, always at the end of a text
+    assert score[13] - score[14] == pytest.approx(np.log10(6) + np.log10(6 / 7) - np.log10(13 / (tokens + 1)))
+
+
 def test_near_duplicates_match_brute_force(documents, texts, nothing):
     def fingerprint(text):
         w = (text or "").lower().split()
