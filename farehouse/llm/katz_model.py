@@ -6,7 +6,8 @@ own probability, so each history sums to one exactly.  The pair counts are a tab
 partitioned by history.  Every occurrence of a history comes to its partition, with the
 number of the document it stands in, so a partition is counted, normalised and evaluated
 in one place and only sums per document leave it.  A slice of the corpus names each
-distinct pair once, which keeps this exchange small.
+distinct pair once, which keeps this exchange small.  Histories too common for one
+partition are counted beforehand, and their pairs are dealt out by both words.
 
 Single words: every learnt word keeps its own probability.  The counts of the most frequent
 ones are sent to every task; those of the others are joined to the partitions that need them.
@@ -14,7 +15,7 @@ ones are sent to every task; those of the others are joined to the partitions th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from farehouse.sources.tables import read_table
 
 FREQUENT_WORDS = 1 << 17  # words whose counts are sent to every task
 PARTITION_TOKENS = 1_500_000
+COMMON = PARTITION_TOKENS  # histories and pairs seen more often are dealt out to several partitions
 DISCOUNTED = 5  # counts up to this are discounted
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for the borders of a text among the word hashes
 SUMS = ("n_tokens", "n_known", "log_counts", "score")
@@ -83,7 +85,11 @@ class SingleWords:
 def discounts(counts: np.ndarray) -> np.ndarray:
     """Factor for counts 0 .. DISCOUNTED by Katz's form of Good-Turing; where the counts of
     counts are too thin for it, half an occurrence is taken off."""
-    n = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
+    return discount_factors(np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float))
+
+
+def discount_factors(n: np.ndarray) -> np.ndarray:
+    """The same from the number of pairs by count, the last for all larger counts."""
     r = np.arange(1, DISCOUNTED + 1)
     plain = (r - 0.5) / r
     if (n[1:DISCOUNTED + 2] > 0).all():
@@ -108,20 +114,82 @@ def back_off(history: np.ndarray, word: np.ndarray, counts: np.ndarray, single:
     return np.where(counts > 0, kept / size[group], weight[group] * own), total[group]
 
 
-def word_pairs(batch: pa.RecordBatch, partitions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The word before each token, the token, the offsets of the texts and the partition of each pair."""
+def pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    key = history * np.uint64(0x9E3779B97F4A7C15) ^ (word & _LOW) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (key ^ key >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+class CommonHistories:
+    """Histories whose pairs are dealt out by both words, and their common pairs by slice, too."""
+
+    def __init__(self, history: np.ndarray):
+        self.history = np.sort(history)
+        self.total = self.size = self.weight = np.zeros(len(history))
+        self.factor = discount_factors(np.zeros(DISCOUNTED + 3))
+        self.pairs, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def learn(self, documents: DataFrame, counted: DataFrame, total: int, folder: str) -> None:
+        """Count the pairs of these histories in ``documents``; only sums per history and the common pairs are collected."""
+        histories = self.history
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, size=6 << 20):
+                before, token, _ = followed_words(batch)
+                here = np.isin(before, histories)
+                before, token = before[here], token[here]
+                _, first, n = np.unique(pair_keys(before, token), return_index=True, return_counts=True)
+                yield pa.record_batch([pa.array(before[first].view(np.int64)), pa.array(token[first].view(np.int64)), pa.array(n)], ["history", "word", "n"])
+
+        pairs = documents.select("text").mapInArrow(count, "history long, word long, n long").groupBy("history", "word").agg(F.sum("n").alias("n"))
+        pairs = stored(pairs, folder, "common-histories")
+        sizes = np.zeros(DISCOUNTED + 3)
+        for r in pairs.groupBy(F.least("n", F.lit(DISCOUNTED + 2)).alias("n")).count().collect():
+            sizes[r["n"]] = r["count"]
+        self.factor = discount_factors(sizes)
+        kept = F.col("n") * F.coalesce(F.get(F.array(*map(F.lit, self.factor.tolist())), F.least("n", F.lit(DISCOUNTED + 1)).cast("int")), F.lit(1.0))
+        sums = pairs.join(counted, "word").groupBy("history").agg(F.sum("n").alias("total"), F.sum(kept).alias("held"), (F.sum("count") / (total + 1)).alias("seen")).toPandas()
+        sums = sums.set_index(sums.history.to_numpy(np.int64).view(np.uint64)).loc[self.history]
+        self.total, held, seen = (sums[c].to_numpy(float) for c in ("total", "held", "seen"))
+        self.size = np.where(held < self.total, self.total, self.total + 1)
+        self.weight = (1 - held / self.size) / np.maximum(1 - seen, 1e-12)
+        common = pairs.where(F.col("n") > COMMON).toPandas()
+        keys = pair_keys(*(common[c].to_numpy(np.int64).view(np.uint64) for c in ("history", "word")))
+        order = np.argsort(keys)
+        self.pairs, self.counts = keys[order], common.n.to_numpy(np.int64)[order]
+
+    def parts(self, before: np.ndarray, token: np.ndarray, partitions: int, number: int) -> np.ndarray:
+        """Partition of each pair in slice ``number``; those from ``partitions`` on hold only common histories."""
+        key, far = before * np.uint64(0x9E3779B97F4A7C15), np.isin(before, self.history)
+        pair = pair_keys(before[far], token[far])
+        key[far] = np.where(np.isin(pair, self.pairs), pair + np.uint64((number + 1) * 0xC2B2AE3D27D4EB4F % (1 << 64)), pair)
+        return (key >> np.uint64(33)) % np.uint64(partitions) + far.astype(np.uint64) * np.uint64(partitions)
+
+    def back_off(self, history: np.ndarray, word: np.ndarray, counts: np.ndarray, single: SingleWords) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``back_off`` for pairs of these histories."""
+        if len(self.pairs):
+            pair = pair_keys(history, word)
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            counts = np.where(self.pairs[at] == pair, self.counts[at], counts)
+        at = np.searchsorted(self.history, history)
+        kept = counts * np.where(counts <= DISCOUNTED, self.factor[np.minimum(counts, DISCOUNTED)], 1.0)
+        return np.where(counts > 0, kept / self.size[at], self.weight[at] * single.probability(word)), self.total[at]
+
+
+def followed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each token, the token and the offsets of the texts."""
     token, offsets = token_hashes(texts(batch))
     before = np.empty_like(token)
     before[1:] = token[:-1]
     before[offsets[:-1]] = BEGIN
-    return before, token, offsets, ((before * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(partitions)
+    return before, token, offsets
 
 
-def rare_words(documents: DataFrame, counted: DataFrame, partitions: int, single: SingleWords) -> DataFrame:
+def rare_words(documents: DataFrame, counted: DataFrame, partitions: int, single: SingleWords, common: CommonHistories) -> DataFrame:
     """(part, words, counts): the learnt words outside ``single`` that each partition of pairs holds."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=6 << 20):
-            _, token, _, part = word_pairs(batch, partitions)
+        for number, batch in enumerate(slices(batches, size=6 << 20)):
+            before, token, _ = followed_words(batch)
+            part = common.parts(before, token, partitions, (TaskContext.get().partitionId() << 32) + number)
             rare = ~np.isin(token & _LOW, single.words)
             found = np.unique(np.stack([part[rare], token[rare]]), axis=1)
             yield pa.record_batch([pa.array(found[0].astype(np.int32)), pa.array(found[1].view(np.int64))], ["part", "word"])
@@ -130,13 +198,14 @@ def rare_words(documents: DataFrame, counted: DataFrame, partitions: int, single
     return found.groupBy("part").agg(F.collect_list(F.struct("word", "count")).alias("found")).select("part", F.col("found.word").alias("words"), F.col("found.count").alias("counts"))
 
 
-def packed_pairs(documents: DataFrame, partitions: int) -> DataFrame:
+def packed_pairs(documents: DataFrame, partitions: int, common: CommonHistories) -> DataFrame:
     """Occurrences of word pairs: for each slice of documents and partition one row of arrays."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(slices(batches, size=6 << 20)):
             here = (TaskContext.get().partitionId() << 32) + number
             docs, held = (pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in ("doc_id", "held_out"))
-            before, token, offsets, part = word_pairs(batch, partitions)
+            before, token, offsets = followed_words(batch)
+            part = common.parts(before, token, partitions, here)
             doc = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(offsets))
             order = np.lexsort((token, before, part))
             part, before, token, doc = part[order], before[order], token[order] & _LOW, doc[order]
@@ -155,7 +224,7 @@ def packed_pairs(documents: DataFrame, partitions: int) -> DataFrame:
     return documents.mapInArrow(pack, "part int, slice long, docs array<long>, held array<boolean>, history binary, pairs binary, low binary, high binary, times binary, doc binary")
 
 
-def evaluated_partition(rows: list[dict], single: SingleWords) -> pa.RecordBatch:
+def evaluated_partition(rows: list[dict], back_off: Callable, single: SingleWords) -> pa.RecordBatch:
     """Sums per document over the occurrences of one partition of histories, in one row for each slice."""
     def joined(name: str, kind: str) -> np.ndarray:
         return np.frombuffer(b"".join(r[name] for r in rows), dtype=kind)
@@ -216,13 +285,20 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     are told apart by 64-bit hashes.
     """
     marked = documents.select("doc_id", "text", held_out.alias("held_out"))
-    counted = stored(word_counts(marked.where(~F.col("held_out"))), work_dir(documents.sparkSession, "language-model"), "words")
+    folder, learnt = work_dir(documents.sparkSession, "language-model"), marked.where(~F.col("held_out"))
+    counted = stored(word_counts(learnt), folder, "words")
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     ends = counted.where(F.col("word") == int(END)).select("count").first()
     ends = ends["count"] if ends else 0
     top = counted.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
     single = SingleWords(np.asarray(top["word"]).astype(np.int64).view(np.uint64), np.asarray(top["count"]).astype(np.int64), total, distinct)
 
+    often = [r["word"] for r in counted.where((F.col("count") > COMMON) & (F.col("word") != int(END))).select("word").collect()]
+    common = CommonHistories(np.r_[np.array(often, dtype=np.int64).view(np.uint64), np.full(int(ends > COMMON), BEGIN)])
+    if len(common.history):
+        common.learn(learnt, counted, total, folder)
+    partitions = int(total // PARTITION_TOKENS + 1)
+
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         known = everywhere = single.extended(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
@@ -231,18 +307,17 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 row = {k: v.values if k in ("docs", "held", "words", "counts") else v.as_py() for k, v in row.items()}
                 if held and held[0]["part"] != row["part"]:
-                    yield evaluated_partition(held, known)
+                    yield evaluated_partition(held, back_off if held[0]["part"] < partitions else common.back_off, known)
                     held, known = [], everywhere
                 if row["slice"] is None:  # comes first in its partition
                     known = single.extended(np.asarray(row["words"]).view(np.uint64), np.asarray(row["counts"]))
                 else:
                     held.append(row)
         if held:
-            yield evaluated_partition(held, known)
+            yield evaluated_partition(held, back_off if held[0]["part"] < partitions else common.back_off, known)
 
-    partitions = int(total // PARTITION_TOKENS + 1)
     lists = ", ".join(f"{c} array<double>" for c in SUMS)
-    pairs = packed_pairs(marked, partitions).unionByName(rare_words(marked, counted, partitions, single), allowMissingColumns=True)
+    pairs = packed_pairs(marked, partitions, common).unionByName(rare_words(marked, counted, partitions, single, common), allowMissingColumns=True)
     parts = pairs.repartition(partitions, "part").sortWithinPartitions("part", F.asc_nulls_first("slice")).mapInArrow(
         evaluate, f"slice long, doc_id array<long>, place array<long>, {lists}")
     sums = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(summed_slices, "doc_id long, " + ", ".join(f"{c} double" for c in SUMS))

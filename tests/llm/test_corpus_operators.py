@@ -135,6 +135,21 @@ def test_rare_words_keep_their_own_probability(spark):
     assert score[13] - score[14] == pytest.approx(np.log10(6) + np.log10(6 / 7) - np.log10(13 / (tokens + 1)))
 
 
+def test_common_histories_are_dealt_out(spark, monkeypatch):
+    rng = random.Random(9)
+    follow = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(f"the {w}" for w in rng.sample(follow * 8, 320)) + " of the" * 300) for i in range(12)] + [(12, "the w1 the new of the of w3"), (13, "the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    held_out = F.col("doc_id") > 11
+    whole = {r.doc_id: r for r in katz_model.score_texts(docs, held_out).collect()}
+    monkeypatch.setattr(katz_model, "COMMON", 1000)
+    monkeypatch.setattr(katz_model, "PARTITION_TOKENS", 1000)
+    parts = {r.doc_id: r for r in katz_model.score_texts(docs, held_out).collect()}
+    assert set(parts) == set(whole)
+    for k, r in whole.items():
+        assert parts[k][1:] == pytest.approx(r[1:])
+
+
 def test_near_duplicates_match_brute_force(documents, texts, nothing):
     def fingerprint(text):
         w = (text or "").lower().split()
