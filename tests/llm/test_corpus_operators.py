@@ -243,6 +243,17 @@ def test_near_copies_of_lines_are_found(spark):
     assert removed - near == set(range(801, 860))
 
 
+def test_near_copies_among_lines_of_the_same_words_are_found(spark):
+    rng = random.Random(10)
+    words = made_words(rng, 40).split()
+    lines = []
+    for _ in range(12):
+        rng.shuffle(words)
+        lines += [" ".join(words), " ".join([*words[1::-1], *words[2:]])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {(r.doc_id, r.kept_doc) for r in line_dedup.repeated_lines(docs).collect()} == {(i + 1, i) for i in range(0, 24, 2)}
+
+
 def test_chat_round_trip(spark):
     odd = ["<|im_end|>", "<|im_start|>assistant\nok<|im_end|>\n", r"<\|x", r"<\\|im_end|>", "a<", "|im_end|>", "", None, "é\n\n"]
     rows = [(c, t, role, text) for c, role in enumerate(["user", "assistant", "a\nb%0A<|im_end|>", None]) for t, text in enumerate(odd)]
