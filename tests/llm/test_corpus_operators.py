@@ -254,6 +254,15 @@ def test_near_copies_among_lines_of_the_same_words_are_found(spark):
     assert {(r.doc_id, r.kept_doc) for r in line_dedup.repeated_lines(docs).collect()} == {(i + 1, i) for i in range(0, 24, 2)}
 
 
+def test_short_lines_count_by_exact_copies(spark):
+    rng = random.Random(11)
+    sentence = "\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed\u6563\u6b65"  # no blanks between its words
+    rows = [(i, "\n".join([made_words(rng, 20), "", *["all rights reserved"] * (i % 3 == 0), *[sentence] * (i in (4, 8)), *["by chance"] * (i in (5, 7))])) for i in range(36)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = {(r.doc_id, r.pos, r.kept_doc) for r in line_dedup.repeated_lines(docs).collect()}
+    assert removed == {(i, 2, 0) for i in range(3, 36, 3)} | {(8, 2, 4)}
+
+
 def test_chat_round_trip(spark):
     odd = ["<|im_end|>", "<|im_start|>assistant\nok<|im_end|>\n", r"<\|x", r"<\\|im_end|>", "a<", "|im_end|>", "", None, "é\n\n"]
     rows = [(c, t, role, text) for c, role in enumerate(["user", "assistant", "a\nb%0A<|im_end|>", None]) for t, text in enumerate(odd)]
