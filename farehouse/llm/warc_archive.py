@@ -24,6 +24,7 @@ from farehouse.sources.tables import read_table
 
 LEAST_BYTES = 1000  # smaller payloads are stored again each time
 RECORDS_PER_FILE = 2048
+CAPTURED_AT = "2025-01-01T00:00:00Z"  # of pages without a time of their own
 RANGES = 64  # parts in which the runs are merged, at least
 RANGE_CAPTURES = 100_000
 _END = "\r\n\r\n"
@@ -31,7 +32,7 @@ _ID = re.compile(rb"<urn:page:(-?\d+)>")
 _CAPTURE = "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, archive string, position long"
 
 
-def write_archives(pages: DataFrame, path: str, captured_at: str = "2025-01-01T00:00:00Z", least: int = LEAST_BYTES) -> None:
+def write_archives(pages: DataFrame, path: str, captured_at: str = CAPTURED_AT, least: int = LEAST_BYTES) -> None:
     """Write one WARC record per page (page_id, url, html; NULL html is an empty payload) below ``path``.
 
     Of the pages with an equal payload of at least ``least`` bytes, the one with the
@@ -119,11 +120,11 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
-def capture_histories(spark: SparkSession, path: str, boundaries: list[tuple[str, int]]) -> DataFrame:
+def capture_histories(spark: SparkSession, path: str, boundaries: list[tuple[str, str, int]]) -> DataFrame:
     """Index entries of all archives below ``path`` in one global order (column ``capture_order``):
     by URL key, time and page.
 
-    ``boundaries`` are ascending (URL key, page_id) pairs that cut the index into ranges of
+    ``boundaries`` are ascending (URL key, time, page_id) that cut the index into ranges of
     similar size; captures of one busy URL may fall into several.
     """
     schema = pa.schema([("url_key", pa.string()), ("captured_at", pa.string()), ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -138,7 +139,7 @@ def capture_histories(spark: SparkSession, path: str, boundaries: list[tuple[str
                 run = sorted((capture(name.as_py(), *r) for r in records(content.as_py())), key=lambda c: c[:3])
                 parts: dict[int, list[dict]] = {}
                 for c in run:
-                    parts.setdefault(bisect_right(boundaries, (c[0], c[2])), []).append(dict(zip(names, c, strict=True)))
+                    parts.setdefault(bisect_right(boundaries, c[:3]), []).append(dict(zip(names, c, strict=True)))
                 yield pa.record_batch([pa.array(list(parts), pa.int32()), pa.array(list(parts.values()), pa.list_(pa.struct(schema)))], ["part", "run"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,11 +157,11 @@ def capture_histories(spark: SparkSession, path: str, boundaries: list[tuple[str
     return runs.repartition(len(boundaries) + 1, "part").mapInArrow(merge, f"{_CAPTURE}, capture_order long")
 
 
-def index_boundaries(pages: DataFrame, ranges: int = RANGES) -> list[tuple[str, int]]:
+def index_boundaries(pages: DataFrame, ranges: int = RANGES, captured_at: str = CAPTURED_AT) -> list[tuple[str, str, int]]:
     """Boundaries for ``capture_histories`` from a sample of 32 pages a range, drawn by a hash of the id."""
     ranges = max(ranges, pages.count() // RANGE_CAPTURES)
     drawn = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url")).orderBy(F.xxhash64("page_id")).limit(32 * ranges).collect()
-    keys = sorted((url_key(r.url), r.page_id) for r in drawn)
+    keys = sorted((url_key(r.url), captured_at, r.page_id) for r in drawn)
     return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
 

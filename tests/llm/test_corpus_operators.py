@@ -314,9 +314,19 @@ def test_archives_return_every_page(spark):
     rows = [(1, "http://b.example/x", page), (2, "http://a.example/", page), (3, None, "small"), (4, "http://a.example/", "small"), (5, "http://a.example/", None)]
     path = work_dir(spark, "test-archives")
     warc_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), path)
-    found = warc_archive.capture_histories(spark, path, [("example,a)/", 4)]).orderBy("capture_order").collect()
+    found = warc_archive.capture_histories(spark, path, [("example,a)/", warc_archive.CAPTURED_AT, 4)]).orderBy("capture_order").collect()
     assert [r.page_id for r in found] == [3, 2, 4, 5, 1]
     for r in found:
         body = (dict((k, h) for k, _, h in rows)[r.page_id] or "").encode()
         assert (r.payload_bytes, r.payload_digest) == (len(body), hashlib.sha1(body).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", 2) if r.page_id == 1 else ("response", None))
+
+
+def test_captures_of_a_busy_url_are_in_order_of_time(spark):
+    path, days = work_dir(spark, "test-archives"), ["2025-01-03T00:00:00Z", "2025-01-01T00:00:00Z", "2025-01-02T00:00:00Z"]
+    for n, day in enumerate(days):
+        pages = spark.createDataFrame([(3 * i + n, "http://a.example/", f"page {i} {n}") for i in range(20)], "page_id long, url string, html string")
+        warc_archive.write_archives(pages, f"{path}/{n}", day)
+    boundaries = warc_archive.index_boundaries(pages, 4)
+    found = warc_archive.capture_histories(spark, f"{path}/*", boundaries).orderBy("capture_order").collect()
+    assert len(boundaries) > 1 and [r.page_id for r in found] == [3 * i + n for n in (1, 2, 0) for i in range(20)]
