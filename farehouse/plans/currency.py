@@ -17,38 +17,35 @@ from farehouse.plans.staging import StagingViews
 EUR = "EUR"
 
 
-def rate_asof(bookings: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per booking with an id: the as-of rate date and rate of its currency."""
+def with_rate(bookings: DataFrame, rates: DataFrame) -> DataFrame:
+    """``bookings`` with ``rate_date`` and ``rate_to_eur``: the rate of their currency on the day of creation."""
     distinct_rates = rates.select("currency_code", "date", "rate_to_eur").distinct()
-    b = bookings.filter(F.col("booking_id").isNotNull()).select(
-        "booking_id", "booking_currency", "booking_created_at"
-    )
-    out = asof_lookup(
-        b, "booking_currency", F.to_date("booking_created_at"), distinct_rates, "currency_code", "date",
-        ["rate_to_eur"], prefix="asof_",
-    )
-    return out.select(
-        "booking_id", "booking_currency",
-        F.col("asof_date").alias("rate_date"),
-        F.col("asof_rate_to_eur").cast("decimal(18,6)").alias("rate_to_eur"),
-    )
+    out = asof_lookup(bookings, "booking_currency", F.to_date("booking_created_at"), distinct_rates, "currency_code", "date", ["rate_to_eur"], prefix="asof_")
+    return out.select(*bookings.columns, F.col("asof_date").alias("rate_date"), F.col("asof_rate_to_eur").cast("decimal(18,6)").alias("rate_to_eur"))
 
 
-def convert_to_eur(bookings: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per booking with an id: price in EUR (exact product, no rounding) and the
-    ``rate_missing`` flag."""
-    looked_up = rate_asof(bookings, rates)
-    prices = bookings.filter(F.col("booking_id").isNotNull()).select("booking_id", "booking_price")
+def with_eur_price(bookings: DataFrame, rates: DataFrame) -> DataFrame:
+    """``bookings`` with ``booking_price_eur`` (exact product, no rounding) and the ``rate_missing`` flag."""
     is_eur = F.coalesce(F.col("booking_currency") == F.lit(EUR), F.lit(False))
     rate = F.coalesce(F.col("rate_to_eur"), F.lit(1).cast("decimal(18,6)"))
     eur = F.when(is_eur, F.col("booking_price").cast("decimal(37,8)")).otherwise(
         (F.col("booking_price") * rate).cast("decimal(37,8)")
     )
-    return looked_up.join(prices, "booking_id").select(
-        "booking_id", "booking_currency", "booking_price",
-        eur.alias("booking_price_eur"),
-        (~is_eur & F.col("rate_to_eur").isNull()).alias("rate_missing"),
-    )
+    return with_rate(bookings, rates).select(
+        *bookings.columns, eur.alias("booking_price_eur"), (~is_eur & F.col("rate_to_eur").isNull()).alias("rate_missing"))
+
+
+def rate_asof(bookings: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per booking with an id: the as-of rate date and rate of its currency."""
+    known = bookings.filter(F.col("booking_id").isNotNull()).select("booking_id", "booking_currency", "booking_created_at")
+    return with_rate(known, rates).drop("booking_created_at")
+
+
+def convert_to_eur(bookings: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per booking with an id: price in EUR (exact product, no rounding) and the
+    ``rate_missing`` flag."""
+    known = bookings.filter(F.col("booking_id").isNotNull()).select("booking_id", "booking_currency", "booking_price", "booking_created_at")
+    return with_eur_price(known, rates).drop("booking_created_at")
 
 
 # ---------------------------------------------------------------- jobs

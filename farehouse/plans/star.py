@@ -10,7 +10,9 @@ join, so the fact never fans out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions import json_pair_key, to_ts
@@ -110,13 +112,15 @@ def _child_counts(clean: DataFrame, id_col: str, name: str) -> DataFrame:
 
 
 def fact_booking(bookings: DataFrame, tickets: DataFrame, segments: DataFrame, passengers: DataFrame,
-                 load_ts=DEFAULT_LOAD_TS) -> DataFrame:
-    """Valid bookings (status, partner and price all present) with their child counts."""
+                 load_ts=DEFAULT_LOAD_TS, extra: Sequence[Column] = ()) -> DataFrame:
+    """Valid bookings (status, partner and price all present) with their child counts and
+    the ``extra`` columns of the bookings."""
     valid = bookings.filter(
         F.col("booking_status").isNotNull()
         & F.col("partner_id_offer").isNotNull()
         & F.col("booking_price").isNotNull()
-    ).select("booking_id", "booking_created_at", "booking_price")
+    ).select("booking_id", "booking_created_at", "booking_price", *extra)
+    named = [c for c in valid.columns if c not in ("booking_id", "booking_created_at", "booking_price")]
     counts = [
         _child_counts(tickets, "ticket_id", "ticket_count"),
         _child_counts(segments, "segment_id", "segment_count_per_booking"),
@@ -130,6 +134,7 @@ def fact_booking(bookings: DataFrame, tickets: DataFrame, segments: DataFrame, p
         F.coalesce("ticket_count", F.lit(0)).cast("bigint").alias("ticket_count"),
         F.coalesce("segment_count_per_booking", F.lit(0)).cast("bigint").alias("segment_count_per_booking"),
         F.coalesce("passenger_count", F.lit(0)).cast("bigint").alias("passenger_count"),
+        *named,
         (load_ts if not isinstance(load_ts, str) else to_ts(load_ts)).alias("dwh_loaddatetime"),
     )
 

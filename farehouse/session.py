@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +50,12 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def together(*jobs: Callable[[], object]) -> list:
+    """Run independent jobs at the same time; small ones leave most of a cluster idle when they run in turn."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python's own I/O can use the path."""
     if path.startswith("file:"):
@@ -84,6 +92,6 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 __all__ = [
-    "ensure_utc", "checkpoint_root", "work_dir", "stored", "local_path", "exists", "list_dirs",
+    "ensure_utc", "checkpoint_root", "work_dir", "stored", "together", "local_path", "exists", "list_dirs",
     "write_marker",
 ]
