@@ -16,17 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], wide: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``keys`` value (NULL keys form one group): the row that is
     greatest by ``order_by`` compared left to right, NULL lowest.  Remaining ties are
-    broken by the other columns, so the result does not depend on row order."""
+    broken by the other columns, so the result does not depend on row order.
+
+    ``wide`` names large columns at the end of ``df``.  Each is picked by an aggregate of
+    its own, which Spark drops, with the scan of the column, where nobody reads it."""
     keys, order_by = list(keys), list(order_by)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.max(F.struct(*[F.col(c) for c in order_by + rest])).alias("_row")
+    narrow = order_by + [c for c in rest if c not in wide]
+    picked = [F.max(F.struct(*narrow)).alias("_row")]
+    picked += [F.max(F.struct(*order_by, *rest[:rest.index(c) + 1])).alias(f"_row_{c}") for c in wide]
     return (
         df.groupBy(*keys)
-        .agg(packed)
-        .select(*keys, *[F.col("_row")[c].alias(c) for c in order_by + rest])
+        .agg(*picked)
+        .select(*keys, *[F.col("_row")[c].alias(c) for c in narrow], *[F.col(f"_row_{c}")[c].alias(c) for c in wide])
         .select(*df.columns)
     )
 

@@ -152,8 +152,8 @@ def replay_in_one_pass(exports: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
 
     Returns (report, final dimension, suspects)."""
     per_day = latest_per_key(
-        exports.select(*staging.BOOKING_FIELDS, "exported_at", "file_name", F.col("export_date").alias("_day")),
-        ["bookingid", "_day"], ["createdAt", "updatedAt", "exported_at", "file_name"],
+        exports.select("exported_at", "file_name", F.col("export_date").alias("_day"), *staging.BOOKING_FIELDS),
+        ["bookingid", "_day"], ["createdAt", "updatedAt", "exported_at", "file_name"], wide=["raw_meta"],
     )
     load_ts = F.date_add("_day", 1).cast("timestamp")
     rows = per_day.select(

@@ -47,8 +47,8 @@ def daily_booking_batches(exports: DataFrame) -> DataFrame:
     """Each day's bookings reduced as in the staging view, without NULL ids or update
     times; ``_day`` is the export day."""
     per_day = latest_per_key(
-        exports.select(*staging.BOOKING_FIELDS, "exported_at", "file_name", F.col("export_date").alias("_day")),
-        ["bookingid", "_day"], ["createdAt", "updatedAt", "exported_at", "file_name"],
+        exports.select("exported_at", "file_name", F.col("export_date").alias("_day"), *staging.BOOKING_FIELDS),
+        ["bookingid", "_day"], ["createdAt", "updatedAt", "exported_at", "file_name"], wide=["raw_meta"],
     )
     return per_day.filter(F.col("bookingid").isNotNull() & F.col("updatedAt").isNotNull()).select(
         F.col("bookingid").alias("booking_id"),

@@ -13,12 +13,14 @@ inside a file, re-delivered files).  The staging views keep one row per business
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions import starts_with_ci, title_case, to_ts
 from farehouse.operators.dedup import latest_per_key
-from farehouse.session import checkpoint_root, ensure_utc
+from farehouse.session import ensure_utc, stored, together, work_dir
 from farehouse.sources.tables import Tables
 
 # Load time stamped on the staging views when no run time is given.
@@ -82,7 +84,7 @@ def clean_bookings(exports: DataFrame, load_ts=DEFAULT_LOAD_TS, with_status: boo
     of exports that predate the status field (the column is left out)."""
     fields = BOOKING_FIELDS if with_status else [f for f in BOOKING_FIELDS if f != "status"]
     latest = latest_per_key(
-        _present(exports, fields), ["bookingid"], ["createdAt", "updatedAt", "exported_at", "file_name"]
+        _present(exports, fields), ["bookingid"], ["createdAt", "updatedAt", "exported_at", "file_name"], wide=["raw_meta"]
     )
     cols = [
         F.col("bookingid").alias("booking_id"),
@@ -169,11 +171,10 @@ class StagingViews:
         return self._cache[name]
 
     def materialize(self) -> "StagingViews":
-        """Compute the views once and cut their lineage with a reliable checkpoint in the
-        shared checkpoint folder; jobs that read the views many times call this first."""
-        checkpoint_root(self.tables.spark)
-        for name in ("bookings", "tickets", "segments", "passengers", "rates"):
-            self._cache[name] = getattr(self, name).checkpoint(eager=True)
+        """Compute the views once and store them in the shared folder; jobs that read the
+        views many times call this first."""
+        folder, names = work_dir(self.tables.spark, "staging"), ("bookings", "tickets", "segments", "passengers", "rates")
+        self._cache |= dict(zip(names, together(*[partial(stored, getattr(self, name), folder, name) for name in names]), strict=True))
         return self
 
     @property

@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions import json_pair_key, to_ts
-from farehouse.operators.dedup import latest_per_key, split_repeated_keys
+from farehouse.functions import json_pair_key, starts_with_ci, to_ts
+from farehouse.operators.dedup import latest_per_key
 from farehouse.plans.staging import CLEAN_VIEWS_CTE as _CTE
-from farehouse.plans.staging import DEFAULT_LOAD_TS, StagingViews
+from farehouse.plans.staging import DEFAULT_LOAD_TS, TEST_PASSENGER_PREFIX, TEST_SEGMENT_PREFIX, TEST_TICKET_PREFIX, StagingViews
 from farehouse.session import ensure_utc
 from farehouse.sources.exports import with_json_object
 from farehouse.sources.tables import Tables
@@ -29,9 +29,14 @@ CALENDAR_END = "2028-12-31"
 
 # ---------------------------------------------------------------- dimensions
 
-def unique_rows(clean: DataFrame, id_col: str) -> DataFrame:
-    """Rows of a cleaned child view whose id occurs in exactly one row."""
-    return split_repeated_keys(clean, id_col)[0]
+def ids_of_one_booking(exports: DataFrame, id_field: str, test_prefix: str, id_col: str) -> DataFrame:
+    """(id, booking_id) of every row of a child dimension, straight from the export records.
+
+    An id belongs to the dimension if all its records name one booking, or all none."""
+    kept = exports.filter(F.col(id_field).isNotNull() & ~starts_with_ci(id_field, test_prefix))
+    found = kept.groupBy(F.col(id_field).alias(id_col)).agg(
+        F.min("bookingid").alias("booking_id"), F.max("bookingid").alias("_last"), F.count("bookingid").alias("_named"), F.count(F.lit(1)).alias("_rows"))
+    return found.filter((F.col("_named") == 0) | ((F.col("_named") == F.col("_rows")) & (F.col("booking_id") == F.col("_last")))).select(id_col, "booking_id")
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -177,7 +182,7 @@ def vendor_issue_delay(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 class Star:
-    """Dimension tickets, segments and passengers and the two bridges over one root."""
+    """The ids of the child dimensions with their bookings, the two bridges and the fact over one root."""
 
     def __init__(self, spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS):
         self.staging = StagingViews(spark, root, load_ts)
@@ -186,15 +191,15 @@ class Star:
 
     @property
     def dim_tickets(self) -> DataFrame:
-        return unique_rows(self.staging.tickets, "ticket_id")
+        return ids_of_one_booking(self.staging.tables.export_tickets, "ticketid", TEST_TICKET_PREFIX, "ticket_id")
 
     @property
     def dim_segments(self) -> DataFrame:
-        return unique_rows(self.staging.segments, "segment_id")
+        return ids_of_one_booking(self.staging.tables.export_segments, "segmentid", TEST_SEGMENT_PREFIX, "segment_id")
 
     @property
     def dim_passengers(self) -> DataFrame:
-        return unique_rows(self.staging.passengers, "passenger_id")
+        return ids_of_one_booking(self.staging.tables.export_passengers, "passengerid", TEST_PASSENGER_PREFIX, "passenger_id")
 
     @property
     def bridge_ticket_passenger(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.dedup import split_repeated_keys
 from farehouse.plans import checks, currency, history, marts, star
 from farehouse.plans.staging import StagingViews
-from farehouse.session import work_dir
+from farehouse.session import together, work_dir
 from farehouse.sources.tables import Tables
 
 STAGING_VIEWS = ["clean_bookings", "clean_tickets", "clean_segments", "clean_passengers", "clean_rates"]
@@ -58,22 +58,23 @@ class TableWriter:
 def refresh_star(spark: SparkSession, s: StagingViews, out: TableWriter) -> dict[str, DataFrame]:
     """Full load of dimensions, calendar, bridges and fact; repeated child ids go to
     quarantine tables.  Dimensions are written first and the bridges read them back."""
-    written = {"dim_bookings": out.write("dim_bookings", s.bookings)}
-    for name, clean, key in [
-        ("dim_tickets", s.tickets, "ticket_id"),
-        ("dim_segments", s.segments, "segment_id"),
-        ("dim_passengers", s.passengers, "passenger_id"),
-    ]:
+    def child(name: str, clean: DataFrame, key: str) -> DataFrame:
         unique, repeated = split_repeated_keys(clean, key)
-        written[name] = out.write(name, unique)
         out.write(f"quarantine_{name}", repeated)
-    written["dim_date"] = out.write("dim_date", star.dim_date(spark))
-    written["bridge_ticket_passenger"] = out.write(
-        "bridge_ticket_passenger", star.bridge(written["dim_tickets"], written["dim_passengers"], "passenger_id"))
-    written["bridge_ticket_segment"] = out.write(
-        "bridge_ticket_segment", star.bridge(written["dim_tickets"], written["dim_segments"], "segment_id"))
-    written["fact_booking"] = out.write(
-        "fact_booking", star.fact_booking(s.bookings, s.tickets, s.segments, s.passengers, s.load_ts))
+        return out.write(name, unique)
+
+    names = ["dim_bookings", "dim_tickets", "dim_segments", "dim_passengers", "dim_date", "fact_booking"]
+    written = dict(zip(names, together(
+        lambda: out.write("dim_bookings", s.bookings),
+        lambda: child("dim_tickets", s.tickets, "ticket_id"),
+        lambda: child("dim_segments", s.segments, "segment_id"),
+        lambda: child("dim_passengers", s.passengers, "passenger_id"),
+        lambda: out.write("dim_date", star.dim_date(spark)),
+        lambda: out.write("fact_booking", star.fact_booking(s.bookings, s.tickets, s.segments, s.passengers, s.load_ts))), strict=True))
+    tickets = written["dim_tickets"]
+    written["bridge_ticket_passenger"], written["bridge_ticket_segment"] = together(
+        lambda: out.write("bridge_ticket_passenger", star.bridge(tickets, written["dim_passengers"], "passenger_id")),
+        lambda: out.write("bridge_ticket_segment", star.bridge(tickets, written["dim_segments"], "segment_id")))
     return written
 
 
@@ -120,10 +121,11 @@ def staging_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_staging(spark, StagingViews(spark, root))
 
 
-def star_schema_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the star schema and report rows per written table."""
+def star_schema_refresh_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the star schema under ``folder`` (a fresh one if none is given), in place of
+    what an earlier run wrote there, and report rows per written table."""
     s = StagingViews(spark, root).materialize()
-    out = TableWriter(spark, work_dir(spark, "star_schema"))
+    out = TableWriter(spark, folder or work_dir(spark, "star_schema"))
     refresh_star(spark, s, out)
     return out.counts(STAR_TABLES)
 
