@@ -194,15 +194,17 @@ def test_lines_keep_one_occurrence(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
-def test_blocks_hold_majority_bits(spark):
-    """Blocks are equal exactly where the majorities, counted by hand, are."""
+def test_fingerprints_hold_majority_bits(spark):
+    """Fingerprints are equal exactly where the majorities, counted by hand, are, and differ in as many bits."""
     rng = random.Random(6)
     kept = [8 * byte + bit for byte in range(8) for bit in range(4)]
-    lists = [[rng.choice([0, 1, 6 << 20, 1 - 2**63, 2**59 + 1]) for _ in range(rng.choice([1, 2, 3, 4, 9]))] for _ in range(200)]
+    lists = [[rng.choice([0, 1, 6 << 16, 9 - 2**63, 2**59 + 1]) for _ in range(rng.choice([1, 2, 3, 4, 9]))] for _ in range(200)]
     by_hand = [tuple(2 * sum(h >> bit & 1 for h in some) > len(some) for bit in kept) for some in lists]
     rows = spark.createDataFrame(list(enumerate(lists)), "i int, h array<long>").select("i", line_dedup.majority_bits(F.col("h")).alias("p"))
     prints = {r.i: r.p for r in rows.collect()}
-    assert len(set(by_hand)) > 3 and len(set(zip(by_hand, prints.values(), strict=True))) == len(set(by_hand)) == len(set(prints.values()))
+    assert len(set(by_hand)) > 3
+    for i, j in itertools.combinations(range(60), 2):
+        assert ((prints[i] ^ prints[j]) & 2**64 - 1).bit_count() == sum(x != y for x, y in zip(by_hand[i], by_hand[j], strict=True))
 
 
 def edit_distance(a: str, b: str) -> int:
