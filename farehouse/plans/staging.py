@@ -17,10 +17,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farehouse.functions import starts_with_ci, title_case, to_ts
 from farehouse.operators.dedup import latest_per_key
 from farehouse.session import ensure_utc, stored, together, work_dir
+from farehouse.sources.exports import ENTITY_SCHEMAS
 from farehouse.sources.tables import Tables
 
 # Load time stamped on the staging views when no run time is given.
@@ -60,6 +62,9 @@ CLEAN_PASSENGER_COLUMNS = [
 ]
 
 
+FIELD_TYPES = {f.name: f.dataType for ddl in ENTITY_SCHEMAS.values() for f in T.StructType.fromDDL(ddl)}
+
+
 def _ts(load_ts) -> Column:
     return load_ts if isinstance(load_ts, Column) else to_ts(load_ts)
 
@@ -68,7 +73,7 @@ def _present(df: DataFrame, fields: list[str]) -> DataFrame:
     """Select ``fields``; a field missing from an older export schema reads as NULL."""
     cols = []
     for name in fields:
-        cols.append(F.col(name) if name in df.columns else F.lit(None).alias(name))
+        cols.append(F.col(name) if name in df.columns else F.lit(None).cast(FIELD_TYPES[name]).alias(name))
     return df.select(*cols, "exported_at", "file_name")
 
 
