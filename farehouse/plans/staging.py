@@ -62,18 +62,16 @@ CLEAN_PASSENGER_COLUMNS = [
 ]
 
 
-FIELD_TYPES = {f.name: f.dataType for ddl in ENTITY_SCHEMAS.values() for f in T.StructType.fromDDL(ddl)}
-
-
 def _ts(load_ts) -> Column:
     return load_ts if isinstance(load_ts, Column) else to_ts(load_ts)
 
 
 def _present(df: DataFrame, fields: list[str]) -> DataFrame:
     """Select ``fields``; a field missing from an older export schema reads as NULL."""
+    types = {f.name: f.dataType for ddl in ENTITY_SCHEMAS.values() for f in T.StructType.fromDDL(ddl)}
     cols = []
     for name in fields:
-        cols.append(F.col(name) if name in df.columns else F.lit(None).cast(FIELD_TYPES[name]).alias(name))
+        cols.append(F.col(name) if name in df.columns else F.lit(None).cast(types[name]).alias(name))
     return df.select(*cols, "exported_at", "file_name")
 
 
