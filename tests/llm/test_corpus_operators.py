@@ -251,6 +251,20 @@ def test_near_copies_among_lines_of_the_same_words_are_found(spark):
     assert {(r.doc_id, r.kept_doc) for r in line_dedup.repeated_lines(docs).collect()} == {(i + 1, i) for i in range(0, 24, 2)}
 
 
+def test_all_near_copies_with_a_common_block_are_linked(spark):
+    """Short lines with one letter changed: their fingerprints as a whole may be far apart, and the changed line stays only if no block is left."""
+    rng = random.Random(12)
+    lines = []
+    for _ in range(600):
+        words = made_words(rng, 6).split()
+        at = rng.randrange(6)
+        lines += [" ".join(words), " ".join([*words[:at], words[at] + "x", *words[at + 1:]])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    blocks = {r.doc_id: set(r.blocks) for r in line_dedup.fingerprinted_lines(docs, 5).collect()}
+    near = {(i + 1, i) for i in range(0, 1200, 2) if blocks[i] & blocks[i + 1] and len(lines[i + 1]) * (1 - line_dedup.SIMILARITY) >= 1}
+    assert len(near) > 300 and {(r.doc_id, r.kept_doc) for r in line_dedup.repeated_lines(docs).collect()} == near
+
+
 def test_short_lines_count_by_exact_copies(spark):
     rng = random.Random(11)
     sentence = "\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed\u6563\u6b65"  # no blanks between its words
