@@ -18,7 +18,7 @@ from farehouse.operators.quality import (
 )
 from farehouse.operators.trailing import count_drop, mean_spike
 from farehouse.plans.staging import CLEAN_VIEWS_CTE as _CTE
-from farehouse.plans.staging import StagingViews, TEST_TICKET_PREFIX
+from farehouse.plans.staging import StagingViews, TEST_TICKET_PREFIX, clean_bookings, clean_passengers, clean_segments, clean_tickets
 from farehouse.plans.star import Star
 from farehouse.functions import starts_with_ci
 from farehouse.sources.tables import Tables
@@ -230,8 +230,18 @@ def not_null_violations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    """Values repeated under a declared uniqueness rule."""
-    return unique_violations(_views(StagingViews(spark, root)))
+    """Values repeated under a declared uniqueness rule.
+
+    The exports are dealt out by id once, which serves the views and the counts alike.  The
+    number of partitions is fixed, so that Spark doesn't merge them: nearly every id is
+    different, and a task holds all of its ids in memory."""
+    t, parts = StagingViews(spark, root).tables, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return unique_violations({
+        "clean_bookings": clean_bookings(t.export_bookings.repartition(parts, "bookingid")),
+        "clean_tickets": clean_tickets(t.export_tickets.repartition(parts, "ticketid")),
+        "clean_segments": clean_segments(t.export_segments.repartition(parts, "segmentid")),
+        "clean_passengers": clean_passengers(t.export_passengers.repartition(parts, "passengerid")),
+    })
 
 
 def relationship_violations_job(spark: SparkSession, root: str) -> DataFrame:

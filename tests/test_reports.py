@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from farehouse.plans import core_checks, restatement, schedule, star, warehouse
+from farehouse.plans import checks, core_checks, restatement, schedule, star, warehouse
 from farehouse.session import ensure_utc, work_dir
 from farehouse.sources.tables import Tables
 from tests import plain
@@ -127,3 +127,17 @@ def test_each_kind_of_rule_can_fail(spark):
              core_checks.Rule("accepted_values", "child", "parent", ("x", "y"), "warn"), core_checks.Rule("not_null", "parent", "parent")]
     got = {r.rule: (r.failures, r.outcome) for r in core_checks.check_tables(tables, rules).collect()}
     assert got == {"not_null:child.id": (2, "error"), "unique:child.id": (1, "error"), "relationships:child.parent": (3, "error"), "accepted_values:child.parent": (2, "warn"), "not_null:parent.parent": (0, "pass")}
+
+
+def test_uniqueness_counts_keep_their_partitions(spark):
+    """Each view is dealt out by its id once, in a number of partitions that Spark doesn't reduce."""
+    ids = spark.createDataFrame([("a", "1"), ("a", "2"), ("a", "2"), ("b", "1"), (None, "1")], "id string, bookingid string")
+    root = work_dir(spark, "test-uniqueness")
+    delivery = "timestamp'2025-01-01' AS exported_at", "'f' AS file_name"
+    ids.selectExpr("bookingid", *delivery).write.parquet(f"{root}/export_bookings.parquet")
+    for name in ("ticket", "segment", "passenger"):
+        ids.selectExpr(f"id AS {name}id", "bookingid", *delivery).write.parquet(f"{root}/export_{name}s.parquet")
+    found = checks.unique_violations_job(spark, root)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("REPARTITION_BY_NUM") == 4
+    assert {(r.table_name, r.value, r.occurrences) for r in found.collect()} == {(f"clean_{name}s", "a", 2) for name in ("ticket", "segment", "passenger")}
