@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.session import stored, work_dir
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], wide: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``keys`` value (NULL keys form one group): the row that is
@@ -39,11 +41,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 def split_repeated_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose ``key`` occurs once and those whose key repeats.
 
-    Counting is a partial aggregate; the join back is a shuffle join that adaptive
-    execution can split when one key is hot.
+    Only the keys are counted and shuffled.  Those that repeat are stored, so Spark knows how
+    many there are: few are sent to all tasks, and the rows themselves stay where they are.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_occurrences"))
-    tagged = df.join(counts, on=df[key].eqNullSafe(counts[key]), how="inner").drop(counts[key])
-    unique = tagged.filter(F.col("_occurrences") == 1).drop("_occurrences")
-    repeated = tagged.filter(F.col("_occurrences") > 1).drop("_occurrences")
-    return unique.select(*df.columns), repeated.select(*df.columns)
+    found = stored(counts.filter("_occurrences > 1").select(F.col(key).alias("_repeated")), work_dir(df.sparkSession, "repeated-keys"), key)
+    same = df[key].eqNullSafe(found["_repeated"])
+    return df.join(found, same, "left_anti"), df.join(found, same, "left_semi")

@@ -13,6 +13,7 @@ inside a file, re-delivered files).  The staging views keep one row per business
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,12 +83,13 @@ def _drop_test_ids(df: DataFrame, id_col: str, prefix: str | None) -> DataFrame:
     return kept
 
 
-def clean_bookings(exports: DataFrame, load_ts=DEFAULT_LOAD_TS, with_status: bool = True) -> DataFrame:
+def clean_bookings(exports: DataFrame, load_ts=DEFAULT_LOAD_TS, with_status: bool = True, wide: Sequence[str] = ("raw_meta",)) -> DataFrame:
     """Newest version of each booking, renamed.  ``with_status=False`` builds the view
-    of exports that predate the status field (the column is left out)."""
+    of exports that predate the status field (the column is left out).  ``wide`` names large
+    columns that many readers skip; a reader of all columns passes none, which shuffles less."""
     fields = BOOKING_FIELDS if with_status else [f for f in BOOKING_FIELDS if f != "status"]
     latest = latest_per_key(
-        _present(exports, fields), ["bookingid"], ["createdAt", "updatedAt", "exported_at", "file_name"], wide=["raw_meta"]
+        _present(exports, fields), ["bookingid"], ["createdAt", "updatedAt", "exported_at", "file_name"], wide
     )
     cols = [
         F.col("bookingid").alias("booking_id"),
@@ -177,6 +179,7 @@ class StagingViews:
         """Compute the views once and store them in the shared folder; jobs that read the
         views many times call this first."""
         folder, names = work_dir(self.tables.spark, "staging"), ("bookings", "tickets", "segments", "passengers", "rates")
+        self._get("bookings", lambda: clean_bookings(self.tables.export_bookings, self.load_ts, wide=()))
         self._cache |= dict(zip(names, together(*[partial(stored, getattr(self, name), folder, name) for name in names]), strict=True))
         return self
 

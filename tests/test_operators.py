@@ -39,6 +39,20 @@ def test_split_repeated_keys(spark):
     assert sorted(tuple(r) for r in repeated.collect()) == [("t1", "b1"), ("t1", "b2")]
 
 
+def test_split_repeated_keys_shuffles_keys_only(spark, capsys):
+    df = spark.range(20000).selectExpr("if(id < 2, 'same', cast(id as string)) AS k", "id AS v").unionByName(spark.sql("SELECT CAST(NULL AS string) AS k, -1L AS v"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # the keys as a whole are larger, those that repeat are not
+    try:
+        unique, repeated = split_repeated_keys(df, "k")
+        unique.explain()
+        repeated.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert unique.count() == 19999 and unique.where("k IS NULL").count() == 1 and {r.v for r in repeated.collect()} == {0, 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_upsert_replaces_inserts_and_never_matches_null(spark):
     target = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "k string, v int")
     batch = spark.createDataFrame([("a", 2), ("c", 2), (None, 2)], "k string, v int")
