@@ -13,8 +13,8 @@ Closed versions never change.  ``apply_run`` applies one run to a stored history
 pass: per key, the days it appears on split into islands of consecutive run days;
 inside an island a version starts whenever the clock exceeds its running maximum, and
 an island ends (when ``close_missing``) at the run after its last day.  Every step is
-a window partitioned by the key, so the replay scales with the data, not with the
-number of days.
+a window partitioned by the key, so the rows are shuffled once and the replay scales with
+the data, not with the number of days.
 """
 
 from __future__ import annotations
@@ -61,18 +61,14 @@ def replay(batches: DataFrame, runs: DataFrame, key: str, clock: str, close_miss
     rows = rows.withColumn("_prev_max", F.max(clock).over(before)).withColumn("_last_i", F.max("_i").over(per_island))
     versions = rows.filter(F.col("_prev_max").isNull() | (F.col(clock) > F.col("_prev_max")))
     versions = versions.withColumn("_n", F.row_number().over(ordered))
-    # Close time of each island: the run after the last day the key was present.
-    closes = F.broadcast(_run_index(runs).select(F.col("_i").alias("_last_i"), F.col("_next_run_ts").alias("_close")))
-    island_rows = versions.groupBy(key, "_island").agg(
-        F.max("_last_i").alias("_last_i"),
-        F.max(F.when(F.col("_n") > 1, F.col(clock))).alias("_maxu2"),
-    ).join(closes, "_last_i", "left")
-    if not close_missing:
-        island_rows = island_rows.withColumn("_close", F.lit(None).cast("timestamp"))
-    floor_w = Window.partitionBy(key).orderBy("_island").rowsBetween(Window.unboundedPreceding, -1)
-    island_rows = island_rows.withColumn("_floor", F.max(F.greatest("_close", "_maxu2")).over(floor_w))
-
-    out = versions.join(island_rows.select(key, "_island", "_close", "_floor"), [key, "_island"])
+    if close_missing:
+        # Close time of each island: the run after the last day the key was present.
+        closes = F.broadcast(_run_index(runs).select(F.col("_i").alias("_last_i"), F.col("_next_run_ts").alias("_close")))
+        ends = F.greatest("_close", F.max(F.when(F.col("_n") > 1, F.col(clock))).over(per_island))
+        earlier = Window.partitionBy(key).orderBy("_island").rangeBetween(Window.unboundedPreceding, -1)
+        out = versions.join(closes, "_last_i", "left").withColumn("_end", ends).withColumn("_floor", F.max("_end").over(earlier))
+    else:
+        out = versions.withColumn("_close", F.lit(None).cast("timestamp")).withColumn("_floor", F.lit(None).cast("timestamp"))
     vf = F.when(F.col("_floor").isNull(), F.col(clock)).otherwise(F.greatest(F.col(clock), F.col("_floor")))
     out = out.withColumn("valid_from", vf)
     out = out.withColumn("valid_to", F.coalesce(F.lead("valid_from").over(ordered), F.col("_close")))

@@ -80,11 +80,10 @@ def daily_passenger_batches(exports: DataFrame) -> DataFrame:
     """Each day's passengers reduced as in the staging view, one row per passenger id
     (the greatest booking id), stamped with the run time."""
     kept = exports.filter(F.col("passengerid").isNotNull() & ~starts_with_ci("passengerid", staging.TEST_PASSENGER_PREFIX))
-    per_day = latest_per_key(
+    one = latest_per_key(
         kept.select(*staging.PASSENGER_FIELDS, "exported_at", "file_name", F.col("export_date").alias("_day")),
-        ["passengerid", "bookingid", "_day"], ["exported_at", "file_name"],
+        ["passengerid", "_day"], ["bookingid", "exported_at", "file_name"],
     )
-    one = latest_per_key(per_day.drop("exported_at", "file_name"), ["passengerid", "_day"], ["bookingid"])
     runs = run_days(exports)
     return one.join(F.broadcast(runs), "_day").select(
         F.col("passengerid").alias("passenger_id"),

@@ -55,6 +55,16 @@ def test_replay_equals_sequential_with_hard_deletes(spark):
     assert _rows(got) == _rows(_sequential(spark, True))
 
 
+def test_replay_shuffles_rows_once(spark, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        replay(spark.createDataFrame(ROWS, SCHEMA), _runs(spark), "booking_id", "updated_at", True).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert capsys.readouterr().out.count("hashpartitioning(booking_id") == 1
+
+
 def test_replay_equals_sequential_for_delta_feed(spark):
     got = replay(spark.createDataFrame(ROWS, SCHEMA), _runs(spark), "booking_id", "updated_at", False)
     assert _rows(got) == _rows(_sequential(spark, False))
