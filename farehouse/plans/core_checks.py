@@ -95,7 +95,7 @@ def check_tables(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFra
 def core_health_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the core tables and the open history versions, check the declared rules on them and write the report."""
     exports, out = Tables(spark, root), warehouse.TableWriter(spark, work_dir(spark, "core_health"))
-    written = warehouse.refresh_star(spark, StagingViews(spark, root).materialize(), out)
+    written = warehouse.refresh_star(spark, StagingViews(spark, root), out)
     for name, versions in (("booking_status_history", history.booking_history(exports.export_bookings)), ("passenger_history", history.passenger_history(exports.export_passengers))):
         written[name] = out.write(name, versions.filter(F.col("valid_to").isNull()))
     return out.write("core_health_report", check_tables(written, core_rules(histories=True)))

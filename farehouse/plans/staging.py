@@ -14,7 +14,6 @@ inside a file, re-delivered files).  The staging views keep one row per business
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 
 from farehouse.functions import starts_with_ci, title_case, to_ts
 from farehouse.operators.dedup import latest_per_key
-from farehouse.session import ensure_utc, stored, together, work_dir
+from farehouse.session import ensure_utc
 from farehouse.sources.exports import ENTITY_SCHEMAS
 from farehouse.sources.tables import Tables
 
@@ -175,13 +174,10 @@ class StagingViews:
             self._cache[name] = build()
         return self._cache[name]
 
-    def materialize(self) -> "StagingViews":
-        """Compute the views once and store them in the shared folder; jobs that read the
-        views many times call this first."""
-        folder, names = work_dir(self.tables.spark, "staging"), ("bookings", "tickets", "segments", "passengers", "rates")
-        self._get("bookings", lambda: clean_bookings(self.tables.export_bookings, self.load_ts, wide=()))
-        self._cache |= dict(zip(names, together(*[partial(stored, getattr(self, name), folder, name) for name in names]), strict=True))
-        return self
+    def keep(self, name: str, written: DataFrame) -> DataFrame:
+        """Read a view from the tables that hold its rows from now on, instead of computing it for every reader."""
+        self._cache[name] = written
+        return written
 
     @property
     def bookings(self) -> DataFrame:

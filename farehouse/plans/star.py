@@ -29,6 +29,13 @@ CALENDAR_END = "2028-12-31"
 
 # ---------------------------------------------------------------- dimensions
 
+def ids_of_several_bookings(exports: DataFrame, id_field: str) -> DataFrame:
+    """Ids whose records name more than one booking; records without a booking count as one of their own."""
+    named = F.count("bookingid")
+    spread = (F.min("bookingid") != F.max("bookingid")) | ((named > 0) & (named < F.count(F.lit(1))))
+    return exports.filter(F.col(id_field).isNotNull()).groupBy(id_field).agg(spread.alias("_spread")).filter("_spread").select(id_field)
+
+
 def ids_of_one_booking(exports: DataFrame, id_field: str, test_prefix: str, id_col: str) -> DataFrame:
     """(id, booking_id) of every row of a child dimension, straight from the export records.
 

@@ -7,15 +7,15 @@ every job returns a small report DataFrame read back from what it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.dedup import split_repeated_keys
-from farehouse.plans import checks, currency, history, marts, star
+from farehouse.plans import checks, currency, history, marts, staging, star
 from farehouse.plans.staging import StagingViews
-from farehouse.session import together, work_dir
+from farehouse.session import stored, together, work_dir
 from farehouse.sources.tables import Tables
 
 STAGING_VIEWS = ["clean_bookings", "clean_tickets", "clean_segments", "clean_passengers", "clean_rates"]
@@ -46,7 +46,7 @@ class TableWriter:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)  # ids and hashes take half the space
         self.written.append(name)
         return self.spark.read.parquet(path)
 
@@ -57,22 +57,28 @@ class TableWriter:
 
 def refresh_star(spark: SparkSession, s: StagingViews, out: TableWriter) -> dict[str, DataFrame]:
     """Full load of dimensions, calendar, bridges and fact; repeated child ids go to
-    quarantine tables.  Dimensions are written first and the bridges read them back."""
-    def child(name: str, clean: DataFrame, key: str) -> DataFrame:
-        unique, repeated = split_repeated_keys(clean, key)
-        out.write(f"quarantine_{name}", repeated)
-        return out.write(name, unique)
-
-    names = ["dim_bookings", "dim_tickets", "dim_segments", "dim_passengers", "dim_date", "fact_booking"]
+    quarantine tables.  Dimensions are written first.  With the quarantine tables they hold all
+    rows of the staging views, so bridges, fact and all later readers of ``s`` start from them."""
+    def bookings() -> DataFrame:
+        return s.keep("bookings", out.write("dim_bookings", staging.clean_bookings(s.tables.export_bookings, s.load_ts, wide=())))
+
+    def child(view: str, exports: DataFrame, id_field: str, clean: Callable[..., DataFrame]) -> DataFrame:
+        # the few repeated ids are set aside in the export records, so the rows are shuffled and written once
+        repeated = stored(star.ids_of_several_bookings(exports, id_field), work_dir(spark, "repeated-ids"), view)
+        dimension = out.write(f"dim_{view}", clean(exports.join(repeated, id_field, "left_anti"), s.load_ts))
+        s.keep(view, dimension.unionByName(out.write(f"quarantine_dim_{view}", clean(exports.join(repeated, id_field, "left_semi"), s.load_ts))))
+        return dimension
+
+    names = ["dim_bookings", "dim_tickets", "dim_segments", "dim_passengers", "dim_date"]
     written = dict(zip(names, together(
-        lambda: out.write("dim_bookings", s.bookings),
-        lambda: child("dim_tickets", s.tickets, "ticket_id"),
-        lambda: child("dim_segments", s.segments, "segment_id"),
-        lambda: child("dim_passengers", s.passengers, "passenger_id"),
-        lambda: out.write("dim_date", star.dim_date(spark)),
-        lambda: out.write("fact_booking", star.fact_booking(s.bookings, s.tickets, s.segments, s.passengers, s.load_ts))), strict=True))
+        bookings,
+        lambda: child("tickets", s.tables.export_tickets, "ticketid", staging.clean_tickets),
+        lambda: child("segments", s.tables.export_segments, "segmentid", staging.clean_segments),
+        lambda: child("passengers", s.tables.export_passengers, "passengerid", staging.clean_passengers),
+        lambda: out.write("dim_date", star.dim_date(spark))), strict=True))
     tickets = written["dim_tickets"]
-    written["bridge_ticket_passenger"], written["bridge_ticket_segment"] = together(
+    written["fact_booking"], written["bridge_ticket_passenger"], written["bridge_ticket_segment"] = together(
+        lambda: out.write("fact_booking", star.fact_booking(s.bookings, s.tickets, s.segments, s.passengers, s.load_ts)),
         lambda: out.write("bridge_ticket_passenger", star.bridge(tickets, written["dim_passengers"], "passenger_id")),
         lambda: out.write("bridge_ticket_segment", star.bridge(tickets, written["dim_segments"], "segment_id")))
     return written
@@ -86,7 +92,7 @@ def nightly_build(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Every layer in dependency order: staging, rate and booking/passenger histories,
     dimensions, calendar, bridges, fact, EUR fact, marts, KPIs and the health check.
     Returns one row per written table with its step number and row count."""
-    s = StagingViews(spark, root).materialize()
+    s = StagingViews(spark, root)
     t = Tables(spark, root)
     out = TableWriter(spark, folder)
     steps: list[tuple[int, str]] = []
@@ -95,7 +101,7 @@ def nightly_build(spark: SparkSession, root: str, folder: str) -> DataFrame:
         steps.append((step, name))
         return out.write(name, df)
 
-    put(1, "stage_rates", s.rates)
+    s.keep("rates", put(1, "stage_rates", s.rates))
     put(2, "rate_history", history.rate_history(t.fx_rates))
     put(2, "booking_status_history", history.booking_history(t.export_bookings, True))
     put(2, "passenger_history", history.passenger_history(t.export_passengers))
@@ -124,7 +130,7 @@ def staging_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 def star_schema_refresh_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Rebuild the star schema under ``folder`` (a fresh one if none is given), in place of
     what an earlier run wrote there, and report rows per written table."""
-    s = StagingViews(spark, root).materialize()
+    s = StagingViews(spark, root)
     out = TableWriter(spark, folder or work_dir(spark, "star_schema"))
     refresh_star(spark, s, out)
     return out.counts(STAR_TABLES)
@@ -132,7 +138,7 @@ def star_schema_refresh_job(spark: SparkSession, root: str, folder: str | None =
 
 def health_check_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily health check, written as a table after the core tables."""
-    s = StagingViews(spark, root).materialize()
+    s = StagingViews(spark, root)
     out = TableWriter(spark, work_dir(spark, "health_check"))
     written = refresh_star(spark, s, out)
     report = checks.health_report_from(s, written["dim_tickets"], written["dim_passengers"])

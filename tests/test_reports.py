@@ -141,3 +141,18 @@ def test_uniqueness_counts_keep_their_partitions(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == plan.count("REPARTITION_BY_NUM") == 4
     assert {(r.table_name, r.value, r.occurrences) for r in found.collect()} == {(f"clean_{name}s", "a", 2) for name in ("ticket", "segment", "passenger")}
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_core_tables_hold_the_staged_rows_once(spark, data_dir, data):
+    root = os.path.join(data_dir, data)
+    s, fresh = warehouse.StagingViews(spark, root), warehouse.StagingViews(spark, root)
+    written = warehouse.refresh_star(spark, s, warehouse.TableWriter(spark, work_dir(spark, "once-test")))
+    for name in ("bookings", "tickets", "segments", "passengers"):
+        kept, expected = getattr(s, name), getattr(fresh, name)
+        assert set(written[f"dim_{name}"].inputFiles()) <= set(kept.inputFiles())  # no second copy is written
+        assert kept.exceptAll(expected).isEmpty() and expected.exceptAll(kept).isEmpty()
+    for name, key in (("tickets", "ticket_id"), ("segments", "segment_id"), ("passengers", "passenger_id")):
+        single = getattr(fresh, name).groupBy(key).count().where("count = 1").select(key)
+        expected = getattr(fresh, name).join(single, key, "left_semi").select(*written[f"dim_{name}"].columns)
+        assert written[f"dim_{name}"].exceptAll(expected).isEmpty() and expected.exceptAll(written[f"dim_{name}"]).isEmpty()
