@@ -63,8 +63,10 @@ def daily_booking_batches(exports: DataFrame) -> DataFrame:
 
 
 def booking_history(exports: DataFrame, close_missing: bool = True) -> DataFrame:
-    """Booking versions after replaying every export day."""
-    out = replay(daily_booking_batches(exports), run_days(exports), "booking_id", "booking_updated_at", close_missing)
+    """Booking versions after replaying every export day.  The records are dealt out by
+    booking once, which serves the reduction of each day and the replay."""
+    dealt = exports.filter(F.col("bookingid").isNotNull()).repartition("bookingid")
+    out = replay(daily_booking_batches(dealt), run_days(exports), "booking_id", "booking_updated_at", close_missing)
     return out.select(*BOOKING_HISTORY_COLUMNS)
 
 
@@ -76,15 +78,14 @@ def apply_booking_day(history: DataFrame | None, exports: DataFrame, day: str, c
     return out.select(*BOOKING_HISTORY_COLUMNS)
 
 
-def daily_passenger_batches(exports: DataFrame) -> DataFrame:
+def daily_passenger_batches(exports: DataFrame, runs: DataFrame) -> DataFrame:
     """Each day's passengers reduced as in the staging view, one row per passenger id
-    (the greatest booking id), stamped with the run time."""
+    (the greatest booking id), stamped with the run time of the day in ``runs``."""
     kept = exports.filter(F.col("passengerid").isNotNull() & ~starts_with_ci("passengerid", staging.TEST_PASSENGER_PREFIX))
     one = latest_per_key(
         kept.select(*staging.PASSENGER_FIELDS, "exported_at", "file_name", F.col("export_date").alias("_day")),
         ["passengerid", "_day"], ["bookingid", "exported_at", "file_name"],
     )
-    runs = run_days(exports)
     return one.join(F.broadcast(runs), "_day").select(
         F.col("passengerid").alias("passenger_id"),
         F.col("bookingid").alias("booking_id"),
@@ -99,7 +100,8 @@ def daily_passenger_batches(exports: DataFrame) -> DataFrame:
 
 def passenger_history(exports: DataFrame) -> DataFrame:
     """Passenger versions after replaying every export day (clock: the run time)."""
-    out = replay(daily_passenger_batches(exports), run_days(exports), "passenger_id", "dwh_loaddatetime", True)
+    dealt = exports.filter(F.col("passengerid").isNotNull()).repartition("passengerid")
+    out = replay(daily_passenger_batches(dealt, run_days(exports)), run_days(exports), "passenger_id", "dwh_loaddatetime", True)
     return out.select(*PASSENGER_HISTORY_COLUMNS)
 
 

@@ -45,7 +45,11 @@ def booking_child_counts(fact: DataFrame, dim_tickets: DataFrame, dim_passengers
 def mart_daily(spark: SparkSession, fact: DataFrame, dim_tickets: DataFrame, dim_passengers: DataFrame,
                after: str = MART_AFTER) -> DataFrame:
     """Per calendar day after ``after``: bookings, tickets, passengers and fanned-out value."""
-    per_booking = booking_child_counts(fact, dim_tickets, dim_passengers)
+    return daily_activity(spark, booking_child_counts(fact, dim_tickets, dim_passengers), after)
+
+
+def daily_activity(spark: SparkSession, per_booking: DataFrame, after: str = MART_AFTER) -> DataFrame:
+    """The daily mart of fact rows with their ``booking_child_counts``."""
     day = F.to_date("booking_created_at")
     after_day = F.lit(after).cast("date")
     daily = (
@@ -83,10 +87,14 @@ def _monthly(per_booking: DataFrame, value_col: str, out_value: str, value_type:
 def mart_monthly(spark: SparkSession, fact: DataFrame, dim_tickets: DataFrame, dim_passengers: DataFrame,
                  after: str = MART_AFTER, until: str = MART_UNTIL) -> DataFrame:
     """Per month of the window: bookings, tickets, passengers and value, each booking once."""
+    return monthly_activity(spark, booking_child_counts(fact, dim_tickets, dim_passengers), after, until)
+
+
+def monthly_activity(spark: SparkSession, per_booking: DataFrame, after: str = MART_AFTER, until: str = MART_UNTIL) -> DataFrame:
+    """The monthly mart of fact rows with their ``booking_child_counts``."""
     day = F.to_date("booking_created_at")
     in_window = (day > F.lit(after).cast("date")) & (day <= F.lit(until).cast("date"))
-    per_booking = booking_child_counts(fact.filter(in_window), dim_tickets, dim_passengers)
-    monthly = _monthly(per_booking, "booking_price", "v", "decimal(38,2)")
+    monthly = _monthly(per_booking.filter(in_window), "booking_price", "v", "decimal(38,2)")
     months = (
         dim_date(spark, after, until)
         .filter(F.col("date_day") > F.lit(after).cast("date"))
@@ -105,8 +113,17 @@ def mart_monthly(spark: SparkSession, fact: DataFrame, dim_tickets: DataFrame, d
 
 def fact_booking_eur(fact: DataFrame, eur: DataFrame) -> DataFrame:
     """Fact rows with an id, with the EUR price and the missing-rate flag."""
-    e = eur.select("booking_id", "booking_price_eur", "rate_missing")
-    return fact.filter(F.col("booking_id").isNotNull()).join(e, "booking_id", "left").select(
+    return eur_fact(with_eur_price(fact, eur))
+
+
+def with_eur_price(fact: DataFrame, eur: DataFrame) -> DataFrame:
+    """All fact rows; those without an id have no EUR price."""
+    return fact.join(eur.select("booking_id", "booking_price_eur", "rate_missing"), "booking_id", "left")
+
+
+def eur_fact(priced: DataFrame) -> DataFrame:
+    """The EUR fact of fact rows that have their EUR price."""
+    return priced.filter(F.col("booking_id").isNotNull()).select(
         "booking_id", "booking_created_at", "booking_price", "ticket_count",
         "segment_count_per_booking", "passenger_count", "booking_price_eur", "rate_missing",
     )
@@ -114,7 +131,11 @@ def fact_booking_eur(fact: DataFrame, eur: DataFrame) -> DataFrame:
 
 def mart_monthly_eur(fact_eur: DataFrame, dim_tickets: DataFrame, dim_passengers: DataFrame) -> DataFrame:
     """Per month with bookings: the monthly mart with EUR value."""
-    per_booking = booking_child_counts(fact_eur, dim_tickets, dim_passengers)
+    return monthly_activity_eur(booking_child_counts(fact_eur, dim_tickets, dim_passengers))
+
+
+def monthly_activity_eur(per_booking: DataFrame) -> DataFrame:
+    """The monthly mart with EUR value of fact rows with an id, their EUR price and their ``booking_child_counts``."""
     m = _monthly(
         per_booking, "booking_price_eur", "total_value_eur", "decimal(38,8)",
         extra=(F.count(F.when(F.col("rate_missing"), 1)).alias("bookings_rate_missing"),),

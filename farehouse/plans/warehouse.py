@@ -109,10 +109,12 @@ def nightly_build(spark: SparkSession, root: str, folder: str) -> DataFrame:
     steps += [(3, n) for n in STAR_TABLES]
     eur = put(4, "bookings_in_eur", currency.convert_to_eur(s.bookings, s.rates))
     fact = written["fact_booking"]
-    fact_eur = put(4, "fact_booking_eur", marts.fact_booking_eur(fact, eur))
-    put(5, "mart_daily", marts.mart_daily(spark, fact, written["dim_tickets"], written["dim_passengers"]))
-    put(5, "mart_monthly", marts.mart_monthly(spark, fact, written["dim_tickets"], written["dim_passengers"]))
-    put(5, "mart_monthly_eur", marts.mart_monthly_eur(fact_eur, written["dim_tickets"], written["dim_passengers"]))
+    # the EUR fact and the three marts all start from the same counts per booking
+    active = stored(marts.booking_child_counts(marts.with_eur_price(fact, eur), written["dim_tickets"], written["dim_passengers"]), folder, "work/active_bookings")
+    put(4, "fact_booking_eur", marts.eur_fact(active))
+    put(5, "mart_daily", marts.daily_activity(spark, active))
+    put(5, "mart_monthly", marts.monthly_activity(spark, active))
+    put(5, "mart_monthly_eur", marts.monthly_activity_eur(active.filter(F.col("booking_id").isNotNull())))
     put(5, "kpi_gross_booking_value", marts.kpi_gross_booking_value(s.bookings, eur))
     put(5, "partner_monthly_kpis", marts.partner_monthly_kpis(s.bookings, eur, t.partners))
     put(6, "health_check_report", checks.health_report_from(s, written["dim_tickets"], written["dim_passengers"]))

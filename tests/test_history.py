@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from farehouse.operators.scd2 import apply_run, open_version_counts, replay
-from farehouse.plans.history import booking_history, ticket_fare_history
+from farehouse.plans.history import booking_history, passenger_history, ticket_fare_history
+from farehouse.sources.tables import Tables
 
 T = dt.datetime
 D = dt.date
@@ -143,3 +145,10 @@ def test_fare_history_counts_a_repeated_ticket_once_per_delivery(spark):
     for order in ("file_name", "fareClass"):
         got = ticket_fare_history(exports.orderBy(order)).orderBy("valid_from").collect()
         assert [(r.fare_class, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got] == [("eco", 1, 2), ("flex", 2, None)]
+
+
+def test_histories_deal_out_the_records_once(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    for versions, key in ((booking_history(tables.export_bookings), "bookingid"), (passenger_history(tables.export_passengers), "passengerid")):
+        plan = versions._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"Exchange hashpartitioning\((?:bookingid|passengerid|booking_id|passenger_id)#", plan)) == 1, key
