@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.dedup import split_repeated_keys
-from farehouse.operators.incremental import newer_than, target_marks
+from farehouse.operators.incremental import newer_than
 from farehouse.operators.state import StateRun, StoredState
 from farehouse.plans import core_checks, marts, staging, star
 from farehouse.plans.dimensions import BOOKING_MARK_COLUMNS, LOAD_TIME_FLOOR
@@ -27,9 +27,9 @@ from farehouse.sources.exports import ENTITIES, entity_records, invalid_files, p
 from farehouse.sources.extracts import replace_stage_table
 
 CHILDREN = {
-    "tickets": (staging.clean_tickets, "ticket_id"),
-    "segments": (staging.clean_segments, "segment_id"),
-    "passengers": (staging.clean_passengers, "passenger_id"),
+    "tickets": (staging.clean_tickets, "ticket_id", "ticketid"),
+    "segments": (staging.clean_segments, "segment_id", "segmentid"),
+    "passengers": (staging.clean_passengers, "passenger_id", "passengerid"),
 }
 
 
@@ -53,18 +53,25 @@ def stage_day(spark: SparkSession, exports: str, day: date, folder: str) -> dict
 
 def merge_bookings(run: StateRun, records: DataFrame, load_ts: str) -> None:
     """Merge the bookings that were created or updated after the newest stored one."""
-    known, bookings = run.read("dim_bookings"), staging.clean_bookings(records, load_ts)
-    newer = newer_than(target_marks(known, BOOKING_MARK_COLUMNS)) if known is not None else None
-    run.upsert("dim_bookings", run.store("new_bookings", bookings if newer is None else bookings.filter(newer)), "booking_id")
+    bookings = staging.clean_bookings(records, load_ts, wide=())
+    if run.read("dim_bookings") is None:
+        run.fill("dim_bookings", bookings.repartition(run.state.parts, "booking_id"), "booking_id", "quarantine_bookings")
+        return
+    newer = newer_than(run.highest("dim_bookings", BOOKING_MARK_COLUMNS))
+    run.lay_over("dim_bookings", run.store("new_bookings", bookings if newer is None else bookings.filter(newer)), "booking_id")
 
 
 def merge_children(run: StateRun, entity: str, records: DataFrame, load_ts: str) -> None:
     """Merge tickets, segments or passengers.  Ids that several rows of a load share go to a quarantine table instead."""
-    clean, key = CHILDREN[entity]
-    passed = clean(records, load_ts).filter(newer_than(target_marks(run.read(f"dim_{entity}"), ["dwh_loaddatetime"]), floor=LOAD_TIME_FLOOR))
-    unique, repeated = split_repeated_keys(run.store(f"new_{entity}", passed), key)
+    clean, key, field = CHILDREN[entity]
+    newer = newer_than(run.highest(f"dim_{entity}", ["dwh_loaddatetime"]), floor=LOAD_TIME_FLOOR)
+    if run.read(f"dim_{entity}") is None:
+        # one shuffle serves the newest rows, the search for repeated ids and the parts of the table
+        run.fill(f"dim_{entity}", clean(records.repartition(run.state.parts, field), load_ts).filter(newer), key, f"quarantine_{entity}")
+        return
+    unique, repeated = split_repeated_keys(run.store(f"new_{entity}", clean(records, load_ts).filter(newer)), key)
     run.append(f"quarantine_{entity}", repeated)
-    run.upsert(f"dim_{entity}", unique, key)
+    run.lay_over(f"dim_{entity}", unique, key)
 
 
 def merge_records(run: StateRun, records: dict[str, DataFrame], load_ts: str) -> None:

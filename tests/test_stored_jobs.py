@@ -42,6 +42,25 @@ def test_upsert_leaves_untouched_parts_alone(spark):
     assert got["8"] == (5, "x") and got["7"] == (1, None) and len(got) == 101
 
 
+def test_a_small_night_rewrites_no_part_of_a_dimension(spark):
+    state, parts, first = StoredState(spark, work_dir(spark, "night-test"), parts=4), [], [(str(i), "a") for i in range(40)]
+    nights = {"2025-01-01": [*first, ("twice", "a"), ("twice", "b")], "2025-01-02": [("7", "b"), ("new", "b")], "2025-01-03": [("7", "c"), ("8", "c")],
+              "2025-01-04": [(str(i), "d") for i in range(20)]}
+    expected: dict = {}
+    for night, rows in nights.items():
+        run = state.begin(night)
+        records = spark.createDataFrame([(*r, datetime(2025, 1, 1), "f") for r in rows], "ticketid string, bookingid string, exported_at timestamp, file_name string")
+        nightly.merge_children(run, "tickets", records, f"{night} 00:00:00")
+        assert run.highest("dim_tickets", ["dwh_loaddatetime", "booking_id"]) == {"dwh_loaddatetime": datetime.fromisoformat(night), "booking_id": max(b for _, b in rows if _ != "twice")}
+        run.commit()
+        expected |= {t: b for t, b in rows if t != "twice"}
+        assert sorted((r.ticket_id, r.booking_id) for r in state.read("dim_tickets").collect()) == sorted(expected.items())
+        parts.append({(part, folder) for part, folder, _ in state.folders()["dim_tickets"] if part >= 0})
+    assert parts[0] == parts[1] == parts[2] and len(parts[0]) == 4
+    assert not parts[0] & parts[3]  # many new rows are merged into the parts
+    assert state.read("quarantine_tickets").count() == 2
+
+
 def test_nightly_runs_match_a_plain_replay(spark, tables, tmp_path):
     for r in tables.export_files.collect():
         os.makedirs(tmp_path / str(r.export_date), exist_ok=True)
